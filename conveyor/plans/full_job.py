@@ -25,6 +25,18 @@ MESSAGE_ID = ("partition", "offset")
 VOLUME_ORDER = ("version", "loaded_at", "vol")
 EVENT_TIME_SHIFT_HOURS = 3
 
+# The current row per product, stated as SQL: highest version, then latest load, then largest volume.
+CURRENT_VOLUME_SQL = """
+SELECT nm_id, vol, version, loaded_at
+FROM (
+    SELECT nm_id, vol, version, loaded_at,
+           row_number() OVER (PARTITION BY nm_id
+                              ORDER BY version DESC, loaded_at DESC, vol DESC NULLS LAST) AS rn
+    FROM nm_volume_versions
+) AS ranked
+WHERE rn = 1
+"""
+
 
 def decode_kept_fields(raw: DataFrame, keep: Sequence[str] = MESSAGE_ID) -> DataFrame:
     """The 19 kept message fields, decoded with a schema pruned to them, next to `keep`."""
