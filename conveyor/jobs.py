@@ -20,7 +20,7 @@ from conveyor.operators.decode import decode_messages
 from conveyor.operators.validate import bad_message_report
 from conveyor.plans import full_job, simple_job
 from conveyor.schemas import ENRICHED_COLUMNS, MESSAGE_FIELDS
-from conveyor.sources.tables import read_table
+from conveyor.sources.tables import read_table, spread
 from conveyor.streaming.runner import work_folder
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ ID = full_job.MESSAGE_ID
 
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, TOPIC_TABLE)
+    return spread(read_table(spark, folder, TOPIC_TABLE))
 
 
 def _volumes(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,11 +172,15 @@ def enrich_backfill_strict(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_backfill_with_quarantine(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
     """The full job over accepted messages; rejected ones go to a quarantine table with reason and raw bytes.
 
-    The quarantine table is written (to `quarantine_path`, or a new folder under the checkpoint folder)
-    before the accepted rows are returned.
+    Messages are decoded once: the staged rows, with their reason, are written to a run folder under the
+    checkpoint folder (which also cuts the lineage), then split into the quarantine table (at
+    `quarantine_path`, or beside the staged rows) and the accepted rows that are enriched and returned.
     """
-    staged = full_job.stage_with_reasons(_topic(spark, folder))
-    path = quarantine_path or work_folder(spark, "quarantine")
+    root = work_folder(spark, "quarantine")
+    staged_path = f"{root}/staged"
+    full_job.stage_with_reasons(_topic(spark, folder)).write.parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    path = quarantine_path or f"{root}/quarantine"
     staged.where(F.col("reason").isNotNull()).select(*ID, "reason", "value").write.parquet(path)
     accepted = staged.where(F.col("reason").isNull()).drop("reason", "value")
     return full_job.tag(full_job.attach_volume(accepted, _volumes(spark, folder)))
@@ -186,5 +190,5 @@ def enrich_backfill_with_quarantine(spark: SparkSession, folder: str, quarantine
 
 def self_lookup_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The simple job over the whole test topic: each message with the ids of the first message sharing its shk_id."""
-    staged = simple_job.stage_test_messages(read_table(spark, folder, TEST_TOPIC_TABLE))
+    staged = simple_job.stage_test_messages(spread(read_table(spark, folder, TEST_TOPIC_TABLE)))
     return simple_job.self_lookup(staged)

@@ -27,3 +27,17 @@ def dimension_loader(spark: SparkSession, path: str,
     def load() -> DataFrame:
         return spark.read.parquet(path).select(*columns)
     return load
+
+
+def spread(df: DataFrame, columns: Sequence[str] = ("partition", "offset"), min_partitions: int | None = None) -> DataFrame:
+    """Hash-spread a frame that has fewer partitions than the cluster has cores.
+
+    A topic table stored as few large row groups scans as few tasks, and JSON decoding would then run on
+    those few cores only. Spreading by the message id is deterministic, so a retried task rebuilds the
+    same partitions. Inputs that already scan as enough tasks are returned unchanged, with no shuffle.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *columns)

@@ -89,7 +89,7 @@ def enrich_batch_handler(load_dimension: Callable[[], DataFrame], sink, fill: st
         sink.write(out, batch_id)
         if on_written is not None:
             on_written(batch_id)
-    return counted_batches(handle)
+    return counted_batches(handle, spread_columns=("partition", "offset"))
 
 
 def start_message_count_stream(messages: DataFrame, counts_sink: BatchFileSink, checkpoint: str,

@@ -10,6 +10,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from conveyor.sources.tables import spread
+
 BatchHandler = Callable[[DataFrame, int], None]
 CountedHandler = Callable[[DataFrame, int, int], None]
 
@@ -43,9 +45,15 @@ def stage_batch(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DIS
         staged.unpersist()
 
 
-def counted_batches(handle: CountedHandler) -> BatchHandler:
-    """Wrap a handler: stage the batch, count it, and do no work at all for an empty batch."""
+def counted_batches(handle: CountedHandler, spread_columns: tuple[str, ...] | None = None) -> BatchHandler:
+    """Wrap a handler: stage the batch, count it, and do no work at all for an empty batch.
+
+    With `spread_columns`, a batch that arrives as fewer partitions than there are cores is hash-spread
+    on those columns before staging, so the per-message work uses every core.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
+        if spread_columns:
+            batch = spread(batch, spread_columns)
         with stage_batch(batch) as staged:
             n = staged.count()
             if n == 0:
