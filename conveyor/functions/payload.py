@@ -14,8 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Only white space before the payload, or nothing at all.
-_BLANK = r"^[ \t\n\r]*\z"
+# JSON white space characters.
+_WHITE_SPACE = " \t\n\r"
 
 
 def payload_text(value: Column | str) -> Column:
@@ -33,7 +33,7 @@ def decode_json(text: Column | str, schema: T.StructType) -> Column:
 def is_blank(value: Column | str) -> Column:
     """True when the payload has zero bytes or only white space."""
     col = F.col(value) if isinstance(value, str) else value
-    return col.cast("string").rlike(_BLANK)
+    return F.trim(col.cast("string"), F.lit(_WHITE_SPACE)) == F.lit("")
 
 
 def is_json_object(text: Column | str, decoded_fields: list[Column] | None = None) -> Column:
