@@ -115,8 +115,12 @@ def unsigned_range_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages the declared schema cannot fully accept, with the first reason that applies."""
-    return bad_message_report(_topic(spark, folder))
+    """Messages the declared schema cannot fully accept, with the first reason that applies.
+
+    The reason filter runs in the scan stage (Catalyst pushes it below any repartition), so the topic is
+    read without spreading: spreading would only parse the few rejected rows a second time.
+    """
+    return bad_message_report(read_table(spark, folder, TOPIC_TABLE))
 
 
 # --- the volume dimension and the lookup --------------------------------------------------------------
