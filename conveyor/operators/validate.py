@@ -35,6 +35,11 @@ def bad_message_reason(value: Column, decoded_required: Sequence[Column] | None
 
 
 def bad_message_report(raw: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
-    """One row per rejected message with its reason; accepted messages are absent. A narrow map, no shuffle."""
+    """One row per rejected message with its reason; accepted messages are absent. A narrow map, no shuffle.
+
+    Each message yields zero or one finding through a generator rather than a filter, so the parse stays
+    where the input is (after any spreading repartition) instead of being pushed into the scan.
+    """
     reason = bad_message_reason(F.col("value"))
-    return raw.select(*keep, reason.alias("reason")).where(F.col("reason").isNotNull())
+    finding = F.when(reason.isNotNull(), F.struct(reason.alias("reason")))
+    return raw.select(*keep, F.inline(F.filter(F.array(finding), lambda x: x.isNotNull())))
