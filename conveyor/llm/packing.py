@@ -64,7 +64,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, most: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
         for batch in batches:
-            for rows in batch_slices(batch, "text", 16 << 20):
+            for rows in batch_slices(batch, "text", 8 << 20):
                 ids, bounds = encoder.encode(rows.column("text"))
                 ids = np.insert(ids, bounds[1:], END_ID).astype("<u4")
                 bounds = bounds + np.arange(len(bounds))

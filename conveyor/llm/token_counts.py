@@ -70,7 +70,7 @@ def count_tokens(docs: DataFrame, model: str, limit: int = 4096) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = piece_counter(model)
         for batch in batches:
-            for part in batch_slices(batch, "text", 16 << 20):
+            for part in batch_slices(batch, "text", 8 << 20):
                 sizes = pc.fill_null(pc.binary_length(part.column("text")), 0).cast(pa.int64())
                 tokens = pa.array(counter.count(part.column("text")))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), sizes, tokens], ["doc_id", "n_bytes", "n_tokens"])

@@ -90,7 +90,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None
         part, out, at = TaskContext.get().partitionId(), None, 0
         path = f"{folder}/tokens-{part:06d}-{uuid.uuid4().hex[:8]}.arrow"
         for batch in batches:
-            for rows in batch_slices(batch, "text", 16 << 20):
+            for rows in batch_slices(batch, "text", 8 << 20):
                 out = out or TokenFileWriter(path, length, encoder.width)
                 ids, bounds = encoder.encode(rows.column("text"))
                 out.add(np.insert(ids, bounds[1:], end))
