@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 # A space after any character that some library takes for white space.
 SPACE_AFTER_SPACE = (r"[\x{0009}-\x{000d}\x{001c}-\x{0020}\x{0085}\x{00a0}\x{1680}\x{180e}\x{2000}-\x{200f}"
                      r"\x{2028}-\x{202f}\x{205f}-\x{206f}\x{3000}\x{feff}] ")
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 750_000
 
 
 class PieceCache:
