@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     smaller ones, until every component is a star around its smallest node. The number of links never grows,
     a node with very many neighbours is pre-aggregated, and each round is written to the shared folder.
     """
-    pairs = links.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    pairs = written(links.filter("a <> b").select(
+        F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
     mark = None
     while True:
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))

@@ -224,7 +224,8 @@ def near_duplicates(docs: DataFrame, like: Likeness = Likeness(), block: int = B
                 yield pa.record_batch({"cluster": rows.column("cluster"), "node": rows.column("node"),
                                        "codes": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat.view(np.int64)))})
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(clusters, "node")
+    # The clusters grow with the corpus: they are merged with the texts at every size, never broadcast.
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(clusters.hint("merge"), "node")
     sets = texts.select(F.col("component").alias("cluster"), "node", "text").mapInArrow(
         codes, "cluster long, node long, codes array<long>")
     parts = connected_components(verified_links(sets, like.percent, block))
