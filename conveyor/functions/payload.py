@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 # JSON white space characters.
 _WHITE_SPACE = " \t\n\r"
+_MARK = "_unparsed"
 
 
 def payload_text(value: Column | str) -> Column:
@@ -25,9 +26,16 @@ def payload_text(value: Column | str) -> Column:
 
 
 def decode_json(text: Column | str, schema: T.StructType) -> Column:
-    """Parse JSON text into `schema`; a payload that is not one JSON object gives a struct of nulls or null."""
+    """Parse JSON text into `schema`; a payload that does not start with one complete JSON object gives null.
+
+    The parser keeps the fields it read before an error, and marks such a row. Only marked rows are looked at
+    again: a wrongly typed field leaves the object complete, a cut-off payload does not.
+    """
     col = F.col(text) if isinstance(text, str) else text
-    return F.from_json(col, schema, {"mode": "PERMISSIVE"})
+    marked = T.StructType([*schema.fields, T.StructField(_MARK, T.StringType())])
+    parsed = F.from_json(col, marked, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MARK,
+                                       "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when(parsed[_MARK].isNull() | F.json_object_keys(col).isNotNull(), parsed)
 
 
 def is_blank(value: Column | str) -> Column:
@@ -41,7 +49,7 @@ def is_json_object(text: Column | str, decoded_fields: list[Column] | None = Non
 
     `json_object_keys` tokenizes the first top-level value and is null for anything but a complete
     object. When the already decoded fields are passed, the second scan runs only for rows where all of
-    them are null, because `from_json` yields a value only from a complete leading object.
+    them are null, because `decode_json` yields a value only from a complete leading object.
     """
     col = F.col(text) if isinstance(text, str) else text
     keys_ok = F.json_object_keys(col).isNotNull()

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(folder: str, name: str) -> str:
@@ -17,6 +19,16 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[st
     return df.select(*columns) if columns else df
 
 
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """What has been written to `path` so far: an empty frame if nothing was; any other read error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def dimension_loader(spark: SparkSession, path: str,
                      columns: Sequence[str] = ("nm_id", "vol", "version", "loaded_at")) -> Callable[[], DataFrame]:
     """A function that reads the dimension afresh on every call.

@@ -7,7 +7,6 @@ micro-batches without a broker. Every run works in a new folder under `spark.che
 
 from __future__ import annotations
 
-import logging
 import math
 import uuid
 from collections.abc import Callable
@@ -24,7 +23,6 @@ from conveyor.sources.topic import topic_archive_stream, write_topic_archive
 from conveyor.streaming.runner import checkpoint_location, counted_batches, run_batches, work_folder
 from conveyor.streaming.sinks import BatchFileSink, append_by_position
 
-log = logging.getLogger(__name__)
 
 # Rate limits of the live jobs: messages per micro-batch and trigger interval.
 FULL_JOB_BATCH_CAP = 500_000
@@ -66,6 +64,12 @@ def await_end(query: StreamingQuery, expect_stop: bool = False) -> bool:
     return False
 
 
+def require_stop(stopped: bool, topic: DataFrame) -> None:
+    """Raise if a run that was to be stopped ended by itself, unless its topic holds no message."""
+    if not stopped and not topic.isEmpty():
+        raise RuntimeError("the stream ended before the batch after which it was to stop")
+
+
 # --- the full job --------------------------------------------------------------------------------------
 
 def start_enrich_stream(messages: DataFrame, load_dimension: Callable[[], DataFrame], sink: BatchFileSink,
@@ -107,6 +111,21 @@ def _archive(spark: SparkSession, envelopes: DataFrame, root: str, cap: int, mod
     return path
 
 
+# Destination table columns in order; the job binds its 20 output columns to them by position.
+_DESTINATION_DDL = [
+    ("shk_id", "BIGINT"), ("barcode", "STRING"), ("chrt_id", "BIGINT"), ("nm_id", "BIGINT"),
+    ("dt", "TIMESTAMP_NTZ"), ("employee_id", "BIGINT"), ("place_id", "BIGINT"), ("state_id", "STRING"),
+    ("tare", "BIGINT"), ("tare_type", "STRING"), ("gi_id", "BIGINT"), ("supplier_id", "BIGINT"),
+    ("invdet_id", "BIGINT"), ("expire_dt", "TIMESTAMP_NTZ"), ("has_excise", "SMALLINT"),
+    ("supplier_box_id", "BIGINT"), ("is_surplus", "SMALLINT"), ("ext_ids", "STRING"),
+    ("volume_sm", "BIGINT"), ("entry", "STRING"),
+]
+
+
+_ENRICHED_DDL = ", ".join(f"{c} {t}" for c, t in _DESTINATION_DDL)
+_SELF_LOOKUP_DDL = "shk_id BIGINT, chrt_id BIGINT, shk_id_new BIGINT, chrt_id_new BIGINT, entry STRING"
+
+
 class _FeedRun:
     """Folders of one run over a feed folder: topic archive, checkpoints and outputs."""
 
@@ -141,7 +160,7 @@ def enrich_stream(spark: SparkSession, folder: str, cap: int = FULL_JOB_BATCH_CA
     q = start_enrich_stream(topic_archive_stream(spark, path), run.dimension(), sink, run.checkpoint(),
                             trigger or BACKFILL_TRIGGER)
     await_end(q)
-    return sink.read(spark)
+    return sink.read(spark, _ENRICHED_DDL)
 
 
 def message_counts_per_batch(spark: SparkSession, folder: str, cap: int = FULL_JOB_BATCH_CAP) -> DataFrame:
@@ -155,7 +174,7 @@ def message_counts_per_batch(spark: SparkSession, folder: str, cap: int = FULL_J
         F.col("batch").cast("bigint").alias("batch_id"), F.col("messages").cast("bigint"))
 
 
-def enrich_stream_restart(spark: SparkSession, folder: str, batches: int = 4, stop_after: int = 1) -> DataFrame:
+def enrich_stream_restart(spark: SparkSession, folder: str, batches: int = 4, stop_after: int = 0) -> DataFrame:
     """Stop the full stream after batch `stop_after` is written but not committed, restart it, run to the end.
 
     The restart replays the uncommitted batch, whose write replaces its earlier output.
@@ -166,11 +185,10 @@ def enrich_stream_restart(spark: SparkSession, folder: str, batches: int = 4, st
     sink = run.sink()
     first = start_enrich_stream(topic_archive_stream(spark, path), run.dimension(), sink, run.checkpoint(),
                                 BACKFILL_TRIGGER, on_written=stop_after_write(stop_after))
-    stopped = await_end(first, expect_stop=True)
-    log.info("first run stopped by injection: %s", stopped)
+    require_stop(await_end(first, expect_stop=True), topic)
     await_end(start_enrich_stream(topic_archive_stream(spark, path), run.dimension(), sink, run.checkpoint(),
                                   BACKFILL_TRIGGER))
-    return sink.read(spark)
+    return sink.read(spark, _ENRICHED_DDL)
 
 
 def _cut_time(topic: DataFrame):
@@ -195,7 +213,7 @@ def enrich_stream_incremental(spark: SparkSession, folder: str, cut=None, cap: i
     _archive(spark, after, run.root, cap, mode="append")
     await_end(start_enrich_stream(topic_archive_stream(spark, path), run.dimension(), sink, run.checkpoint(),
                                   BACKFILL_TRIGGER))
-    return sink.read(spark)
+    return sink.read(spark, _ENRICHED_DDL)
 
 
 def enrich_stream_new_version(spark: SparkSession, folder: str, cap: int = FULL_JOB_BATCH_CAP) -> DataFrame:
@@ -208,27 +226,15 @@ def enrich_stream_new_version(spark: SparkSession, folder: str, cap: int = FULL_
     for version in ("v1", "v2"):
         await_end(start_enrich_stream(topic_archive_stream(spark, path), run.dimension(), run.sink(version),
                                       run.checkpoint(version=version), BACKFILL_TRIGGER))
-    return run.sink("v2").read(spark)
+    return run.sink("v2").read(spark, _ENRICHED_DDL)
 
 
 def _create_destination_table(spark: SparkSession, location: str) -> str:
     name = f"conveyor_enriched_{uuid.uuid4().hex[:10]}"
-    cols = ", ".join(f"{c} {t}" for c, t in _DESTINATION_DDL)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {name} ({_ENRICHED_DDL}) USING parquet LOCATION '{location}'")
     return name
 
 
-# Destination table columns in order; the job binds its 20 output columns to them by position.
-_DESTINATION_DDL = [
-    ("shk_id", "BIGINT"), ("barcode", "STRING"), ("chrt_id", "BIGINT"), ("nm_id", "BIGINT"),
-    ("dt", "TIMESTAMP_NTZ"), ("employee_id", "BIGINT"), ("place_id", "BIGINT"), ("state_id", "STRING"),
-    ("tare", "BIGINT"), ("tare_type", "STRING"), ("gi_id", "BIGINT"), ("supplier_id", "BIGINT"),
-    ("invdet_id", "BIGINT"), ("expire_dt", "TIMESTAMP_NTZ"), ("has_excise", "SMALLINT"),
-    ("supplier_box_id", "BIGINT"), ("is_surplus", "SMALLINT"), ("ext_ids", "STRING"),
-    ("volume_sm", "BIGINT"), ("entry", "STRING"),
-]
-
-
 class TableSink:
     """Append each batch to a catalog table by column position (at least once: a replayed batch appends again)."""
 
@@ -280,20 +286,22 @@ def self_lookup_stream(spark: SparkSession, folder: str, cap: int = SIMPLE_JOB_B
     sink = run.sink(columns=SELF_LOOKUP_COLUMNS)
     await_end(start_self_lookup_stream(topic_archive_stream(spark, path), sink, run.checkpoint(TEST_TOPIC),
                                        BACKFILL_TRIGGER))
-    return sink.read(spark)
+    return sink.read(spark, _SELF_LOOKUP_DDL)
 
 
 def self_lookup_stream_restart(spark: SparkSession, folder: str, cap: int = SIMPLE_JOB_BATCH_CAP,
-                               stop_after: int = 1) -> DataFrame:
+                               stop_after: int = 0) -> DataFrame:
     """Stop the simple stream between batch `stop_after`'s write and commit, restart it, run to the end."""
     run = _FeedRun(spark, folder, "self-lookup-restart")
-    path = _archive(spark, run.topic("shk_test_raw"), run.root, cap)
+    topic = run.topic("shk_test_raw")
+    path = _archive(spark, topic, run.root, cap)
     sink = run.sink(columns=SELF_LOOKUP_COLUMNS)
     ckpt = run.checkpoint(TEST_TOPIC)
-    await_end(start_self_lookup_stream(topic_archive_stream(spark, path), sink, ckpt, BACKFILL_TRIGGER,
-                                       on_written=stop_after_write(stop_after)), expect_stop=True)
+    first = start_self_lookup_stream(topic_archive_stream(spark, path), sink, ckpt, BACKFILL_TRIGGER,
+                                     on_written=stop_after_write(stop_after))
+    require_stop(await_end(first, expect_stop=True), topic)
     await_end(start_self_lookup_stream(topic_archive_stream(spark, path), sink, ckpt, BACKFILL_TRIGGER))
-    return sink.read(spark)
+    return sink.read(spark, _SELF_LOOKUP_DDL)
 
 
 # --- the dimension -------------------------------------------------------------------------------------

@@ -18,17 +18,18 @@ from pyspark.sql.streaming import StreamingQuery
 from conveyor.operators.lookup import latest_version
 from conveyor.plans.full_job import VOLUME_ORDER
 from conveyor.schemas import VOLUME_COLUMNS
+from conveyor.sources.tables import read_written
 from conveyor.streaming.runner import counted_batches, run_batches
 
 VOLUME_DDL = "nm_id bigint, vol bigint, version int, loaded_at timestamp"
 
 
 def read_snapshot(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The latest snapshot (optionally the latest one older than batch `before`), or None when there is none."""
-    try:
-        all_snaps = spark.read.parquet(path)
-    except Exception:
-        return None
+    """The latest snapshot (optionally the latest one older than batch `before`), or None when there is none.
+
+    A storage error is raised: taking it for a missing table would lose every product stored earlier.
+   """
+    all_snaps = read_written(spark, path, f"{VOLUME_DDL}, batch_id bigint")
     ids = all_snaps.select("batch_id").distinct()
     if before is not None:
         ids = ids.where(F.col("batch_id") < before)

@@ -6,6 +6,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from conveyor.sources.tables import read_written
+
 
 class BatchFileSink:
     """Parquet destination with one folder per micro-batch: `<path>/batch_id=<id>`.
@@ -27,13 +29,8 @@ class BatchFileSink:
         out.write.mode("overwrite").parquet(self.batch_path(batch_id))
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
-        """Everything written so far, without the batch column; an empty frame when nothing was written."""
-        try:
-            df = spark.read.parquet(self.path)
-        except Exception:
-            if schema is None:
-                raise
-            return spark.createDataFrame([], schema)
+        """Everything written so far, without the batch column; with a `schema`, an empty frame when nothing was written."""
+        df = spark.read.parquet(self.path) if schema is None else read_written(spark, self.path, schema)
         cols = self.columns or [c for c in df.columns if c != "batch_id"]
         return df.select(*cols)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from conveyor.functions import (clean_expiry_date, fill_string, is_json_object, parse_iso_timestamp,
                                 payload_text, shift_timestamp, to_flag)
 from conveyor.operators.decode import decode_messages
+from conveyor.operators.validate import bad_message_report
 from conveyor.schemas import MESSAGE_FIELDS
 
 
@@ -132,3 +133,16 @@ def test_is_json_object(spark):
              "﻿{}": False, "": False, "null": False, " {\"a\":2}": True}
     df = _one_col(spark, list(cases)).select("s", is_json_object(F.col("s")).alias("ok"))
     assert {r.s: r.ok for r in df.collect()} == cases
+
+
+def test_a_payload_cut_anywhere_has_no_fields(spark):
+    whole = '{"shk_id":12,"nm_id":7,"ext_ids":{"src":[1,2],"a":"b"},"dt":"2026-03-04T10:15:30Z"}'
+    # Cut-off, single-quoted and non-numeric payloads are made up for the test.
+    bad = [whole[:n] for n in range(len(whole))] + ["{'shk_id':1}", '{"shk_id":NaN,"nm_id":']
+    rows = [(0, n, t.encode()) for n, t in enumerate([*bad, whole, '{"shk_id":"x","nm_id":7}'])]
+    raw = spark.createDataFrame(rows, "partition int, offset long, value binary")
+    got = {r["offset"]: r for r in decode_messages(raw, names=("shk_id", "nm_id", "ext_ids", "dt")).collect()}
+    assert all(v is None for n in range(len(bad)) for v in got[n][2:])
+    assert (got[len(bad)]["shk_id"], got[len(bad)]["nm_id"]) == (12, 7)
+    assert (got[len(bad) + 1]["shk_id"], got[len(bad) + 1]["nm_id"]) == (None, 7)
+    assert {r["offset"] for r in bad_message_report(raw).collect()} == set(range(len(bad))) | {len(bad) + 1}

@@ -20,12 +20,12 @@ def test_enrich_plan_shape(spark, data_dir):
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
     assert "BroadcastHashJoin" in plan
-    assert set(_from_json_widths(plan)) == {len(full_job.KEPT_FIELDS)}
+    assert set(_from_json_widths(plan)) == {len(full_job.KEPT_FIELDS) + 1}  # and the mark of payloads with an error
 
 
 def test_single_field_queries_parse_one_field(spark, data_dir):
     plan = _plan(jobs.shifted_event_time(spark, str(data_dir / "sf0.001")))
-    assert set(_from_json_widths(plan)) == {1}
+    assert set(_from_json_widths(plan)) == {1 + 1}  # and the mark of payloads with an error
 
 
 def test_shuffled_lookup_when_broadcast_not_allowed(spark, data_dir):

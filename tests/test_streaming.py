@@ -113,3 +113,25 @@ def test_empty_input_writes_nothing(spark):
                                   f"{root}/ckpt", {"availableNow": True}))
     with pytest.raises(Exception):
         spark.read.parquet(f"{root}/out").collect()
+
+
+def test_a_read_error_is_not_taken_for_a_missing_table(spark, tmp_path):
+    from conveyor.streaming.merge import read_snapshot
+
+    assert read_snapshot(spark, str(tmp_path / "none")) is None
+    broken = tmp_path / "table" / "batch_id=0"
+    broken.mkdir(parents=True)
+    (broken / "part-0.parquet").write_bytes(b"made up for the test, not a Parquet file")
+    with pytest.raises(Exception, match="parquet|Parquet"):
+        read_snapshot(spark, str(tmp_path / "table")).collect()
+
+
+def test_stream_jobs_of_an_empty_topic_return_no_rows(spark, tmp_path, data_dir):
+    from conveyor.streaming import jobs
+
+    source = data_dir / "sf0.001"
+    for name in ("shk_create_raw", "shk_test_raw"):
+        spark.read.parquet(f"{source}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.read.parquet(f"{source}/nm_volume_versions.parquet").write.parquet(f"{tmp_path}/nm_volume_versions.parquet")
+    for job in (jobs.enrich_stream, jobs.enrich_stream_restart, jobs.self_lookup_stream_restart):
+        assert job(spark, str(tmp_path)).count() == 0
