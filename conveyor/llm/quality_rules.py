@@ -68,7 +68,9 @@ def repeated_window_words(codes: Column, window: int = WINDOW) -> Column:
 def measures(docs: DataFrame) -> DataFrame:
     """doc_id and the measures of its text; a null text counts as empty.
 
-    Each projection names what the next one uses several times, so no word list is built twice.
+    Each projection names what the next one uses several times, so no word list is built twice. The measures
+    leave through a generator: a filter on them is then applied to finished rows, where otherwise the optimizer
+    would copy the word lists into the filter and build them once per word.
     """
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     symbols = F.char_length("text") - F.char_length(F.regexp_replace("text", r"[#*$%&|<>]", ""))
@@ -81,7 +83,9 @@ def measures(docs: DataFrame) -> DataFrame:
                     F.char_length(F.concat_ws("", "words")).cast("long").alias("word_chars"),
                     F.size(F.filter("words", lambda w: w.isin(*STOP_WORDS))).alias("n_stop_words"),
                     F.transform("words", lambda w: F.xxhash64(w)).alias("codes"))
-            .withColumn("n_repeat_words", repeated_window_words(F.col("codes")).cast("long")).drop("codes"))
+            .select("doc_id", F.inline(F.array(F.struct(
+                "n_symbols", "n_lines", "n_dup_lines", "n_words", "word_chars", "n_stop_words",
+                repeated_window_words(F.col("codes")).cast("long").alias("n_repeat_words"))))))
 
 
 def apply_quality_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, least_words: int = 20,
