@@ -79,6 +79,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, most: int) -> DataFrame:
                 yield pa.record_batch({
                     "doc_id": rows.column("doc_id").take(pa.array(row)), "piece": pa.array(piece, pa.int32()),
                     "start": start, "length": length, "ids_crc32": pa.array(crc, pa.int64())})
+        pa.default_memory_pool().release_unused()  # the worker waits beside the next stage
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, PIECES)
 

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 SPACE_AFTER_SPACE = (r"[\x{0009}-\x{000d}\x{001c}-\x{0020}\x{0085}\x{00a0}\x{1680}\x{180e}\x{2000}-\x{200f}"
                      r"\x{2028}-\x{202f}\x{205f}-\x{206f}\x{3000}\x{feff}] ")
 CACHE_ENTRIES = 750_000
+ENCODE_AT_ONCE = 4096
 
 
 class PieceCache:
@@ -83,8 +84,11 @@ class TextEncoder:
         self.spaced = PieceCache(lambda pieces: self._encode([" " + p for p in pieces]))
 
     def _encode(self, texts: Sequence[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype=self.width).tobytes() for x in found]
+        made: list[bytes] = []
+        for at in range(0, len(texts), ENCODE_AT_ONCE):  # the library's results are large: hold few at a time
+            found = self.tokenizer.encode_batch_fast(texts[at: at + ENCODE_AT_ONCE], add_special_tokens=False)
+            made.extend(np.array(x.ids, dtype=self.width).tobytes() for x in found)
+        return made
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start (one more entry for the end).
