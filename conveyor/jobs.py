@@ -11,7 +11,6 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from conveyor.functions.clean import clean_expiry_date, fill_string, in_range_or_default, to_flag
 from conveyor.functions.time import parse_iso_timestamp, shift_timestamp
@@ -19,7 +18,7 @@ from conveyor.operators.conform import StagingRangeError, range_violations
 from conveyor.operators.decode import decode_messages
 from conveyor.operators.validate import bad_message_report
 from conveyor.plans import full_job, simple_job
-from conveyor.schemas import ENRICHED_COLUMNS, MESSAGE_FIELDS
+from conveyor.schemas import ENRICHED_DDL, MESSAGE_FIELDS
 from conveyor.sources.tables import read_table, spread
 from conveyor.streaming.runner import work_folder
 
@@ -43,25 +42,6 @@ def _decoded(spark: SparkSession, folder: str, *names: str) -> DataFrame:
     return decode_messages(_topic(spark, folder), MESSAGE_FIELDS, names, ID)
 
 
-def enriched_schema(spark: SparkSession) -> T.StructType:
-    """Schema of the full job's 20 output columns."""
-    return T.StructType([
-        T.StructField(c, T.LongType() if t == "bigint" else T.StringType() if t == "string"
-                      else T.ShortType() if t == "smallint" else T.TimestampNTZType())
-        for c, t in _ENRICHED_TYPES])
-
-
-_ENRICHED_TYPES = [
-    ("shk_id", "bigint"), ("barcode", "string"), ("chrt_id", "bigint"), ("nm_id", "bigint"),
-    ("dt", "timestamp_ntz"), ("employee_id", "bigint"), ("place_id", "bigint"), ("state_id", "string"),
-    ("tare", "bigint"), ("tare_type", "string"), ("gi_id", "bigint"), ("supplier_id", "bigint"),
-    ("invdet_id", "bigint"), ("expire_dt", "timestamp_ntz"), ("has_excise", "smallint"),
-    ("supplier_box_id", "bigint"), ("is_surplus", "smallint"), ("ext_ids", "string"),
-    ("volume_sm", "bigint"), ("entry", "string"),
-]
-assert tuple(c for c, _ in _ENRICHED_TYPES) == ENRICHED_COLUMNS
-
-
 # --- decoding and cleaning, one row per message -------------------------------------------------------
 
 def decoded_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,7 +146,7 @@ def enrich_backfill_strict(spark: SparkSession, folder: str) -> DataFrame:
         return full_job.enrich(_topic(spark, folder), _volumes(spark, folder), strict=True)
     except StagingRangeError as err:
         log.error("strict batch rejected: %s", err)
-        return spark.createDataFrame([], enriched_schema(spark))
+        return spark.createDataFrame([], ENRICHED_DDL)
 
 
 def enrich_backfill_with_quarantine(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:

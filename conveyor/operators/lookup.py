@@ -1,16 +1,9 @@
 """Lookups that keep every left row exactly once and take at most one right row.
 
 A plain left join multiplies rows when right keys repeat; these operators first reduce the right side to
-one row per key (or to disjoint validity intervals per key), then join. The join itself is skew-aware:
-
-* a right side whose row count is at most `broadcast_max_rows` is broadcast (the count is measured, so the
-  broadcast size is bounded by a checked number, not by an estimate);
-* otherwise both sides are shuffled on the key, and every key holding more than `rows_per_task` left rows
-  is split over several tasks by a salt: its left rows are spread by a hash, its right rows are replicated
-  once per salt. At most total/rows_per_task keys can be that hot, which bounds the broadcast key list.
-
-Both thresholds can be set per session with `spark.conveyor.lookup.broadcastMaxRows` and
-`spark.conveyor.lookup.rowsPerTask`.
+one row per key (or to disjoint validity intervals per key), then join. The join is the same at every size:
+Spark broadcasts the right side if its measured bytes are within `spark.sql.autoBroadcastJoinThreshold`, and
+otherwise shuffles both sides and splits hot keys over several tasks (`spark.sql.adaptive.skewJoin`).
 """
 
 from __future__ import annotations
@@ -21,22 +14,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
-DEFAULT_ROWS_PER_TASK = 2_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 _ROWS = "_rows"
-_SALTS = "_salts"
-_SALT = "_salt"
 _MATCHED = "_matched"
 
 
-def _setting(spark, name: str, given: int | None, default: int) -> int:
-    if given is not None:
-        return int(given)
-    return int(spark.conf.get(f"spark.conveyor.lookup.{name}", str(default)))
-
-
 def key_counts(df: DataFrame, on: Sequence[str]) -> DataFrame:
     """Rows per key; partial aggregation on the map side keeps hot keys cheap."""
     return df.groupBy(*on).agg(F.count(F.lit(1)).alias(_ROWS))
@@ -67,48 +50,23 @@ def semi_join_keys(dim: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFr
     return dim.join(keys.select(*on), list(on), "left_semi")
 
 
-def left_join_skew_safe(left: DataFrame, right: DataFrame, on: Sequence[str], *,
-                        condition: Column | None = None, counts: DataFrame | None = None,
-                        right_rows: int | None = None, broadcast_max_rows: int | None = None,
-                        rows_per_task: int | None = None, salt_cols: Sequence[str] | None = None) -> DataFrame:
+def left_join_skew_safe(left: DataFrame, right: DataFrame, on: Sequence[str],
+                        condition: Column | None = None) -> DataFrame:
     """Left join on equal `on` keys (plus an optional extra `condition`), safe for hot left keys.
 
     The right side's columns other than `on` must not clash with the left side's. Output: the left columns,
     then the right side's non-key columns (null where nothing matched).
+
+    The keys' hash is a second join key. A right side grouped by its keys would otherwise be joined where it
+    lies, without a shuffle of its own, and Spark splits hot keys only between two shuffled sides.
     """
-    spark = left.sparkSession
-    on = list(on)
-    broadcast_max_rows = _setting(spark, "broadcastMaxRows", broadcast_max_rows, DEFAULT_BROADCAST_MAX_ROWS)
-    rows_per_task = _setting(spark, "rowsPerTask", rows_per_task, DEFAULT_ROWS_PER_TASK)
     values = [c for c in right.columns if c not in on]
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in on], *values)
-
-    def joined(lhs: DataFrame, rhs: DataFrame, extra_keys: Sequence[tuple[str, str]] = ()) -> DataFrame:
-        conds = [F.col(k) == F.col(f"_r_{k}") for k in on] + [F.col(a) == F.col(b) for a, b in extra_keys]
-        if condition is not None:
-            conds.append(condition)
-        return lhs.join(rhs, reduce(lambda a, b: a & b, conds), "left")
-
-    if right_rows is None:
-        right_rows = right.count()
-    if right_rows <= broadcast_max_rows:
-        return joined(left, F.broadcast(renamed)).select(*left.columns, *values)
-
-    counts = counts if counts is not None else key_counts(left, on)
-    # Each hot key has more than rows_per_task rows, so there are at most total/rows_per_task of them.
-    hot = counts.where(F.col(_ROWS) > rows_per_task).select(
-        *on, F.ceil(F.col(_ROWS) / F.lit(rows_per_task)).cast("int").alias(_SALTS))
-    spread = F.xxhash64(*(salt_cols or left.columns))
-    salted_left = (left.join(F.broadcast(hot), on, "left")
-                   .withColumn(_SALT, F.when(F.col(_SALTS).isNull(), F.lit(0))
-                               .otherwise(F.pmod(spread, F.col(_SALTS))).cast("int"))
-                   .drop(_SALTS))
-    hot_r = hot.select(*[F.col(k).alias(f"_r_{k}") for k in on], _SALTS)
-    salted_right = (renamed.join(F.broadcast(hot_r), [f"_r_{k}" for k in on], "left")
-                    .withColumn("_r_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1)))
-                    .drop(_SALTS))
-    out = joined(salted_left, salted_right, [(_SALT, "_r_salt")])
-    return out.select(*left.columns, *values)
+    same = [F.col(k) == F.col(f"_r_{k}") for k in on]
+    same.append(F.xxhash64(*on) == F.xxhash64(*[f"_r_{k}" for k in on]))
+    if condition is not None:
+        same.append(condition)
+    return left.join(renamed, reduce(lambda a, b: a & b, same), "left").select(*left.columns, *values)
 
 
 def _default_for(dtype: str):
@@ -120,7 +78,7 @@ def _default_for(dtype: str):
 
 
 def left_any_join(left: DataFrame, right: DataFrame, on: Sequence[str], values: Sequence[str],
-                  order_by: Sequence[str] | None = None, fill: str = "default", **join_options) -> DataFrame:
+                  order_by: Sequence[str] | None = None, fill: str = "default") -> DataFrame:
     """Attach at most one right row per left row; left rows are never multiplied or dropped.
 
     When `order_by` is given, repeated right keys are first collapsed to the greatest row by that order.
@@ -131,7 +89,7 @@ def left_any_join(left: DataFrame, right: DataFrame, on: Sequence[str], values:
     if order_by:
         right = latest_version(right, on, order_by, columns=[c for c in right.columns if c not in on])
     r = right.select(*on, *values, F.lit(True).alias(_MATCHED))
-    out = left_join_skew_safe(left, r, on, **join_options)
+    out = left_join_skew_safe(left, r, on)
     if fill == "default":
         types = dict(right.dtypes)
         out = out.withColumns({v: F.when(F.col(_MATCHED), F.col(v)).otherwise(F.lit(_default_for(types[v])))
@@ -142,7 +100,7 @@ def left_any_join(left: DataFrame, right: DataFrame, on: Sequence[str], values:
 
 
 def self_any_join(df: DataFrame, key: str, columns: Sequence[str], order_by: Sequence[str],
-                  suffix: str = "_new", **join_options) -> DataFrame:
+                  suffix: str = "_new") -> DataFrame:
     """Give each row the `columns` of the first row, by `order_by`, that shares its key.
 
     The first row per key is found by a partial-then-final aggregate (no window over a whole hot key),
@@ -151,7 +109,7 @@ def self_any_join(df: DataFrame, key: str, columns: Sequence[str], order_by: Seq
     first = (df.groupBy(key)
              .agg(F.min(F.struct(*order_by, *columns)).alias("_first"))
              .select(key, *[F.col("_first").getField(c).alias(c + suffix) for c in columns]))
-    return left_join_skew_safe(df, first, [key], **join_options)
+    return left_join_skew_safe(df, first, [key])
 
 
 def as_of_intervals(dim: DataFrame, on: Sequence[str], time_col: str, order: Sequence[str],
@@ -176,12 +134,12 @@ def as_of_intervals(dim: DataFrame, on: Sequence[str], time_col: str, order: Seq
 
 
 def as_of_join(left: DataFrame, left_time: str, intervals: DataFrame, on: Sequence[str], values: Sequence[str],
-               fill: str = "default", bucket_micros: int = MICROS_PER_DAY, **join_options) -> DataFrame:
+               fill: str = "default", bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
     """Attach to each left row the interval values current at its `left_time` (at most one match).
 
     Both sides are cut into time buckets: a left row falls in one bucket, an interval is copied into each
     bucket it overlaps within the left side's time range. The join is then an equi-join on (key, bucket)
-    with a range check, so a hot key is spread over its buckets (and salted if a bucket is still hot)
+    with a range check, so a hot key is spread over its buckets
     instead of comparing every row of a key with every version.
     """
     on = list(on)
@@ -201,8 +159,7 @@ def as_of_join(left: DataFrame, left_time: str, intervals: DataFrame, on: Sequen
                      F.explode(F.sequence(first_b, last_b)).alias("_bucket")))
     lhs = left.withColumn("_bucket", F.floor(F.unix_micros(F.col(left_time)) / b))
     cond = (F.col(left_time) >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col(left_time) < F.col("valid_to")))
-    out = left_join_skew_safe(lhs, right, [*on, "_bucket"], condition=cond,
-                              salt_cols=join_options.pop("salt_cols", None) or left.columns, **join_options)
+    out = left_join_skew_safe(lhs, right, [*on, "_bucket"], condition=cond)
     if fill == "default":
         out = out.withColumns({v: F.when(F.col(_MATCHED), F.col(v)).otherwise(F.lit(_default_for(types[v])))
                                for v in values})

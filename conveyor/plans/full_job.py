@@ -15,8 +15,8 @@ from conveyor.functions.clean import clean_expiry_date, fill_string, to_flag
 from conveyor.functions.time import shift_timestamp
 from conveyor.operators.conform import assert_in_range, conform_schema
 from conveyor.operators.decode import decode_messages
-from conveyor.operators.lookup import (DEFAULT_BROADCAST_MAX_ROWS, as_of_intervals, as_of_join, key_counts,
-                                       latest_version, left_any_join, semi_join_keys)
+from conveyor.operators.lookup import (as_of_intervals, as_of_join, key_counts, latest_version, left_any_join,
+                                       semi_join_keys)
 from conveyor.operators.validate import bad_message_reason
 from conveyor.schemas import ENRICHED_COLUMNS, ENTRY_TAG, KEPT_FIELDS, MESSAGE_FIELDS, STAGING_COLUMNS, STAGING_NAMES
 
@@ -67,13 +67,14 @@ def stage_messages(raw: DataFrame, keep: Sequence[str] = MESSAGE_ID, strict: boo
 
 
 def stage_with_reasons(raw: DataFrame, keep: Sequence[str] = MESSAGE_ID) -> DataFrame:
-    """Staging rows plus `reason` (why validation rejects the message, or null) and the raw `value`.
+    """Staging rows plus `reason` (why validation rejects the message, or null) and a rejected message's raw `value`.
 
     The reason reuses the decoded shk_id and dt, so accepted messages are parsed only once.
     """
     decoded = decode_messages(raw, MESSAGE_FIELDS, KEPT_FIELDS, [*keep, "value"])
     with_reason = decoded.withColumn(
-        "reason", bad_message_reason(F.col("value"), [F.col("shk_id"), F.col("dt")]))
+        "reason", bad_message_reason(F.col("value"), [F.col("shk_id"), F.col("dt")])).withColumn(
+        "value", F.when(F.col("reason").isNotNull(), F.col("value")))
     return conform_schema(clean_fields(with_reason), STAGING_COLUMNS, [*keep, "value", "reason"])
 
 
@@ -87,33 +88,18 @@ def volumes_for_keys(dimension: DataFrame, staged: DataFrame) -> DataFrame:
     return semi_join_keys(dimension, key_counts(staged, ["nm_id"]), ["nm_id"])
 
 
-def attach_volume(staged: DataFrame, dimension: DataFrame, fill: str = "default",
-                  max_batch_rows: int | None = None, **join_options) -> DataFrame:
+def attach_volume(staged: DataFrame, dimension: DataFrame, fill: str = "default") -> DataFrame:
     """Staged rows plus `volume_sm`: the vol of the product's current dimension row.
 
     A product without any dimension row gets 0 (`fill="default"`) or null (`fill="null"`); a current row
     whose vol is null gives null. Rows are never multiplied.
-
-    When the batch is capped (`max_batch_rows`, as for a rate-limited stream), the batch names at most that
-    many products, so the dimension is narrowed to them and the narrowed current rows are broadcast under
-    that bound. Without a cap, the collapsed dimension is counted and broadcast only when the count is
-    within the broadcast limit; otherwise the lookup shuffles and salts hot products.
     """
-    spark = staged.sparkSession
-    limit = int(spark.conf.get("spark.conveyor.lookup.broadcastMaxRows", str(DEFAULT_BROADCAST_MAX_ROWS)))
-    if max_batch_rows is not None and max_batch_rows <= limit:
-        counts = key_counts(staged, ["nm_id"])
-        needed = dimension.join(F.broadcast(counts.select("nm_id")), ["nm_id"], "left_semi")
-        current = current_volumes(needed)
-        join_options.setdefault("right_rows", max_batch_rows)
-    else:
-        current = current_volumes(dimension)
-    right = current.select("nm_id", F.col("vol").alias("volume_sm"))
-    return left_any_join(staged, right, ["nm_id"], ["volume_sm"], fill=fill, **join_options)
+    right = current_volumes(dimension).select("nm_id", F.col("vol").alias("volume_sm"))
+    return left_any_join(staged, right, ["nm_id"], ["volume_sm"], fill=fill)
 
 
 def attach_volume_as_of(staged: DataFrame, dimension: DataFrame, time_col: str = "timestamp",
-                        fill: str = "default", **join_options) -> DataFrame:
+                        fill: str = "default") -> DataFrame:
     """Staged rows plus the `volume_sm` that was current at each message's `time_col`.
 
     Only dimension rows loaded at or before that time count; a message before the product's first load
@@ -122,7 +108,7 @@ def attach_volume_as_of(staged: DataFrame, dimension: DataFrame, time_col: str =
     intervals = as_of_intervals(dimension.select("nm_id", "vol", "version", "loaded_at"),
                                 ["nm_id"], "loaded_at", VOLUME_ORDER, ["vol"])
     intervals = intervals.withColumnRenamed("vol", "volume_sm")
-    return as_of_join(staged, time_col, intervals, ["nm_id"], ["volume_sm"], fill=fill, **join_options)
+    return as_of_join(staged, time_col, intervals, ["nm_id"], ["volume_sm"], fill=fill)
 
 
 def tag(enriched: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -131,10 +117,10 @@ def tag(enriched: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def enrich(raw: DataFrame, dimension: DataFrame, fill: str = "default", strict: bool = False,
-           max_batch_rows: int | None = None, keep: Sequence[str] = (), **join_options) -> DataFrame:
+           keep: Sequence[str] = ()) -> DataFrame:
     """The whole job over envelopes: stage, attach the current volume, tag; 20 columns after `keep`."""
     staged = stage_messages(raw, MESSAGE_ID, strict=strict)
-    return tag(attach_volume(staged, dimension, fill, max_batch_rows, **join_options), keep)
+    return tag(attach_volume(staged, dimension, fill), keep)
 
 
 __all__ = [

@@ -97,6 +97,8 @@ STAGING_NAMES = tuple(c.name for c in STAGING_COLUMNS)
 # Output of the full job: the staged columns, the product volume and the source tag.
 ENRICHED_COLUMNS = STAGING_NAMES + ("volume_sm", "entry")
 
+ENRICHED_DDL = ", ".join([f"{c.name} {c.dtype}" for c in STAGING_COLUMNS] + ["volume_sm bigint", "entry string"])
+
 # Output of the simple job.
 SELF_LOOKUP_COLUMNS = ("shk_id", "chrt_id", "shk_id_new", "chrt_id_new", "entry")
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import StreamingQueryException
 
 from conveyor.plans import full_job, simple_job
-from conveyor.schemas import ENRICHED_COLUMNS, SELF_LOOKUP_COLUMNS
+from conveyor.schemas import ENRICHED_COLUMNS, ENRICHED_DDL, SELF_LOOKUP_COLUMNS
 from conveyor.sources.tables import dimension_loader, read_table, table_path
 from conveyor.sources.topic import topic_archive_stream, write_topic_archive
 from conveyor.streaming.runner import checkpoint_location, counted_batches, run_batches, work_folder
@@ -77,9 +77,9 @@ def start_enrich_stream(messages: DataFrame, load_dimension: Callable[[], DataFr
                         on_written: OnWritten | None = None) -> StreamingQuery:
     """Run the full job over a stream of envelopes.
 
-    Each non-empty batch is staged once, counted, enriched with the dimension read afresh for that batch,
-    and written to `sink` (20 columns in order). The batch count bounds the number of products the batch
-    names, which bounds the broadcast of their current volumes. Empty batches do no work.
+    Each non-empty batch is decoded, cleaned and staged once, counted, enriched with the dimension read
+    afresh for that batch, and written to `sink` (20 columns in order). Only the products that the batch names
+    are collapsed to their current volumes. Empty batches do no work.
     """
     handle = enrich_batch_handler(load_dimension, sink, fill, on_written)
     return run_batches(messages, handle, checkpoint, trigger or FULL_JOB_TRIGGER)
@@ -87,13 +87,13 @@ def start_enrich_stream(messages: DataFrame, load_dimension: Callable[[], DataFr
 
 def enrich_batch_handler(load_dimension: Callable[[], DataFrame], sink, fill: str = "default",
                          on_written: OnWritten | None = None) -> Callable[[DataFrame, int], None]:
-    """The full job's per-batch function: stage and count the batch, skip it when empty, enrich, write."""
+    """The full job's per-batch function: clean, stage and count the batch, skip it when empty, enrich, write."""
     def handle(staged: DataFrame, batch_id: int, n: int) -> None:
-        out = full_job.enrich(staged, load_dimension(), fill=fill, max_batch_rows=n)
-        sink.write(out, batch_id)
+        named = full_job.volumes_for_keys(load_dimension(), staged)
+        sink.write(full_job.tag(full_job.attach_volume(staged, named, fill)), batch_id)
         if on_written is not None:
             on_written(batch_id)
-    return counted_batches(handle, spread_columns=("partition", "offset"))
+    return counted_batches(handle, spread_columns=("partition", "offset"), prepare=full_job.stage_messages)
 
 
 def start_message_count_stream(messages: DataFrame, counts_sink: BatchFileSink, checkpoint: str,
@@ -111,18 +111,6 @@ def _archive(spark: SparkSession, envelopes: DataFrame, root: str, cap: int, mod
     return path
 
 
-# Destination table columns in order; the job binds its 20 output columns to them by position.
-_DESTINATION_DDL = [
-    ("shk_id", "BIGINT"), ("barcode", "STRING"), ("chrt_id", "BIGINT"), ("nm_id", "BIGINT"),
-    ("dt", "TIMESTAMP_NTZ"), ("employee_id", "BIGINT"), ("place_id", "BIGINT"), ("state_id", "STRING"),
-    ("tare", "BIGINT"), ("tare_type", "STRING"), ("gi_id", "BIGINT"), ("supplier_id", "BIGINT"),
-    ("invdet_id", "BIGINT"), ("expire_dt", "TIMESTAMP_NTZ"), ("has_excise", "SMALLINT"),
-    ("supplier_box_id", "BIGINT"), ("is_surplus", "SMALLINT"), ("ext_ids", "STRING"),
-    ("volume_sm", "BIGINT"), ("entry", "STRING"),
-]
-
-
-_ENRICHED_DDL = ", ".join(f"{c} {t}" for c, t in _DESTINATION_DDL)
 _SELF_LOOKUP_DDL = "shk_id BIGINT, chrt_id BIGINT, shk_id_new BIGINT, chrt_id_new BIGINT, entry STRING"
 
 
@@ -160,7 +148,7 @@ def enrich_stream(spark: SparkSession, folder: str, cap: int = FULL_JOB_BATCH_CA
     q = start_enrich_stream(topic_archive_stream(spark, path), run.dimension(), sink, run.checkpoint(),
                             trigger or BACKFILL_TRIGGER)
     await_end(q)
-    return sink.read(spark, _ENRICHED_DDL)
+    return sink.read(spark, ENRICHED_DDL)
 
 
 def message_counts_per_batch(spark: SparkSession, folder: str, cap: int = FULL_JOB_BATCH_CAP) -> DataFrame:
@@ -188,7 +176,7 @@ def enrich_stream_restart(spark: SparkSession, folder: str, batches: int = 4, st
     require_stop(await_end(first, expect_stop=True), topic)
     await_end(start_enrich_stream(topic_archive_stream(spark, path), run.dimension(), sink, run.checkpoint(),
                                   BACKFILL_TRIGGER))
-    return sink.read(spark, _ENRICHED_DDL)
+    return sink.read(spark, ENRICHED_DDL)
 
 
 def _cut_time(topic: DataFrame):
@@ -213,7 +201,7 @@ def enrich_stream_incremental(spark: SparkSession, folder: str, cut=None, cap: i
     _archive(spark, after, run.root, cap, mode="append")
     await_end(start_enrich_stream(topic_archive_stream(spark, path), run.dimension(), sink, run.checkpoint(),
                                   BACKFILL_TRIGGER))
-    return sink.read(spark, _ENRICHED_DDL)
+    return sink.read(spark, ENRICHED_DDL)
 
 
 def enrich_stream_new_version(spark: SparkSession, folder: str, cap: int = FULL_JOB_BATCH_CAP) -> DataFrame:
@@ -226,12 +214,12 @@ def enrich_stream_new_version(spark: SparkSession, folder: str, cap: int = FULL_
     for version in ("v1", "v2"):
         await_end(start_enrich_stream(topic_archive_stream(spark, path), run.dimension(), run.sink(version),
                                       run.checkpoint(version=version), BACKFILL_TRIGGER))
-    return run.sink("v2").read(spark, _ENRICHED_DDL)
+    return run.sink("v2").read(spark, ENRICHED_DDL)
 
 
 def _create_destination_table(spark: SparkSession, location: str) -> str:
     name = f"conveyor_enriched_{uuid.uuid4().hex[:10]}"
-    spark.sql(f"CREATE TABLE {name} ({_ENRICHED_DDL}) USING parquet LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {name} ({ENRICHED_DDL}) USING parquet LOCATION '{location}'")
     return name
 
 
@@ -272,11 +260,12 @@ def start_self_lookup_stream(messages: DataFrame, sink: BatchFileSink, checkpoin
                              on_written: OnWritten | None = None) -> StreamingQuery:
     """Run the simple job over a stream of test-topic envelopes; each batch is matched only against itself."""
     def handle(staged: DataFrame, batch_id: int, n: int) -> None:
-        out = simple_job.self_lookup(simple_job.stage_test_messages(staged), right_rows=n)
+        out = simple_job.self_lookup(staged)
         sink.write(out, batch_id)
         if on_written is not None:
             on_written(batch_id)
-    return run_batches(messages, counted_batches(handle), checkpoint, trigger or SIMPLE_JOB_TRIGGER)
+    return run_batches(messages, counted_batches(handle, prepare=simple_job.stage_test_messages), checkpoint,
+                       trigger or SIMPLE_JOB_TRIGGER)
 
 
 def self_lookup_stream(spark: SparkSession, folder: str, cap: int = SIMPLE_JOB_BATCH_CAP) -> DataFrame:
@@ -312,7 +301,7 @@ def volume_merge_stream(spark: SparkSession, folder: str, files: int = 4) -> Dat
     Rows are spread over the files by a hash, so batches carry versions of a product in arbitrary order.
     Returns the final table: one current row per product.
     """
-    from conveyor.streaming.merge import read_snapshot, start_volume_merge, volume_update_stream
+    from conveyor.streaming.merge import current_table, start_volume_merge, volume_update_stream
 
     run = _FeedRun(spark, folder, "volume-merge")
     arrivals = f"{run.root}/arrivals"
@@ -322,5 +311,4 @@ def volume_merge_stream(spark: SparkSession, folder: str, files: int = 4) -> Dat
     await_end(start_volume_merge(volume_update_stream(spark, arrivals), table,
                                  checkpoint_location(f"{run.root}/checkpoints", APP, "nm_volume_versions"),
                                  BACKFILL_TRIGGER))
-    snap = read_snapshot(spark, table)
-    return snap if snap is not None else spark.createDataFrame([], "nm_id bigint, vol bigint, version int, loaded_at timestamp")
+    return current_table(spark, table)

@@ -1,17 +1,17 @@
 """Keep a compacted current-volume table up to date from a stream of versioned dimension rows.
 
-The table is stored as snapshots, one folder per micro-batch (`<path>/batch_id=<id>`). Each batch merges
-its rows into the latest earlier snapshot -- an incoming row replaces the stored row of its product when it
-is newer by version, then load time, then volume (null lowest) -- and writes the result as its own
-snapshot. Rewriting a batch's snapshot on replay gives the same content, so a crash between write and
-commit leaves the table correct; readers take the highest complete snapshot.
+The table is cut into BUCKETS by product. A micro-batch rewrites only the buckets that it touches, into a new
+folder, and then appends a line per bucket to the table's log, which names the folder that holds the bucket
+from now on. Readers follow the log, so a batch that ended before its log entry changes nothing. A replayed
+batch, or all of them under a new checkpoint, merges rows that the table knows already, which changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,38 +22,52 @@ from conveyor.sources.tables import read_written
 from conveyor.streaming.runner import counted_batches, run_batches
 
 VOLUME_DDL = "nm_id bigint, vol bigint, version int, loaded_at timestamp"
+LOG_DDL = "bucket int, entry bigint, folder string"
+BUCKETS = 64
 
 
-def read_snapshot(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The latest snapshot (optionally the latest one older than batch `before`), or None when there is none.
+def bucket_of(nm_id: str) -> Column:
+    """The bucket that holds a product."""
+    return F.pmod(F.xxhash64(nm_id), F.lit(BUCKETS)).cast("int")
+
+
+def bucket_folders(spark: SparkSession, path: str) -> dict[int, tuple[int, str]]:
+    """For each stored bucket its latest log entry: number and folder. A missing log means an empty table."""
+    log = read_written(spark, f"{path}/log", LOG_DDL)
+    latest = log.groupBy("bucket").agg(F.max(F.struct("entry", "folder")).alias("last"))
+    return {r["bucket"]: (r["last"]["entry"], r["last"]["folder"]) for r in latest.collect()}
+
+
+def current_table(spark: SparkSession, path: str, buckets: Collection[int] | None = None) -> DataFrame:
+    """The table's rows, or those of some buckets: one current row per product.
 
     A storage error is raised: taking it for a missing table would lose every product stored earlier.
-   """
-    all_snaps = read_written(spark, path, f"{VOLUME_DDL}, batch_id bigint")
-    ids = all_snaps.select("batch_id").distinct()
-    if before is not None:
-        ids = ids.where(F.col("batch_id") < before)
-    last = ids.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return all_snaps.where(F.col("batch_id") == last).select(*VOLUME_COLUMNS)
-
-
-def merge_batch(current: DataFrame | None, updates: DataFrame) -> DataFrame:
+    """
+    stored = bucket_folders(spark, path)
+    paths = [f"{path}/{folder}/bucket={b}" for b, (_, folder) in stored.items() if buckets is None or b in buckets]
+    if not paths:
+        return spark.createDataFrame([], VOLUME_DDL)
+    return spark.read.schema(VOLUME_DDL).parquet(*paths)
+
+
+def merge_batch(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert `updates` into `current`: one row per nm_id, the newest winning; exact repeats change nothing."""
-    rows = updates.select(*VOLUME_COLUMNS)
-    if current is not None:
-        rows = current.unionByName(rows)
-    return latest_version(rows, ["nm_id"], VOLUME_ORDER)
+    return latest_version(current.unionByName(updates.select(*VOLUME_COLUMNS)), ["nm_id"], VOLUME_ORDER)
 
 
 def start_volume_merge(updates: DataFrame, table_path: str, checkpoint: str,
                        trigger: dict | None = None, on_written: Callable[[int], None] | None = None) -> StreamingQuery:
     """Stream dimension rows into the compacted table at `table_path`."""
+    path = table_path.rstrip("/")
+
     def handle(staged: DataFrame, batch_id: int, n: int) -> None:
         spark = staged.sparkSession
-        merged = merge_batch(read_snapshot(spark, table_path, before=batch_id), staged)
-        merged.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}")
+        touched = [r[0] for r in staged.select(bucket_of("nm_id")).distinct().collect()]
+        entry = max((number for number, _ in bucket_folders(spark, path).values()), default=0) + 1
+        folder = f"rows-{uuid.uuid4().hex[:12]}"
+        merged = merge_batch(current_table(spark, path, touched), staged).withColumn("bucket", bucket_of("nm_id"))
+        merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{path}/{folder}")
+        spark.createDataFrame([(b, entry, folder) for b in touched], LOG_DDL).coalesce(1).write.mode("append").parquet(f"{path}/log")
         if on_written is not None:
             on_written(batch_id)
     return run_batches(updates, counted_batches(handle), checkpoint, trigger)

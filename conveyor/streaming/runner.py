@@ -45,16 +45,19 @@ def stage_batch(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DIS
         staged.unpersist()
 
 
-def counted_batches(handle: CountedHandler, spread_columns: tuple[str, ...] | None = None) -> BatchHandler:
+def counted_batches(handle: CountedHandler, spread_columns: tuple[str, ...] | None = None,
+                    prepare: Callable[[DataFrame], DataFrame] | None = None) -> BatchHandler:
     """Wrap a handler: stage the batch, count it, and do no work at all for an empty batch.
 
+    What `prepare` makes of the batch is staged in its place, so decoding and cleaning run once per batch.
+
     With `spread_columns`, a batch that arrives as fewer partitions than there are cores is hash-spread
     on those columns before staging, so the per-message work uses every core.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         if spread_columns:
             batch = spread(batch, spread_columns)
-        with stage_batch(batch) as staged:
+        with stage_batch(prepare(batch) if prepare else batch) as staged:
             n = staged.count()
             if n == 0:
                 return

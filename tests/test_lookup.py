@@ -32,23 +32,28 @@ def test_latest_version_is_idempotent(spark):
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
-@pytest.mark.parametrize("broadcast_max_rows", [1_000_000, 0])
-def test_left_any_join_keeps_left_count(spark, broadcast_max_rows):
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(spark, request):
+    if request.param == "shuffled":
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_left_any_join_keeps_left_count(spark, either_join):
     left = spark.createDataFrame([(i, k) for i, k in enumerate([1, 1, 1, 2, 3, 0, 1])], "id long, nm_id long")
     right = spark.createDataFrame([(1, 10, 1), (1, 11, 2), (2, None, 1), (9, 5, 1)], "nm_id long, vol long, version int")
-    out = left_any_join(left, right, ["nm_id"], ["vol"], order_by=["version", "vol"],
-                        broadcast_max_rows=broadcast_max_rows, rows_per_task=2)
+    out = left_any_join(left, right, ["nm_id"], ["vol"], order_by=["version", "vol"])
     got = sorted((r.id, r.vol) for r in out.collect())
     assert got == [(0, 11), (1, 11), (2, 11), (3, None), (4, 0), (5, 0), (6, 11)]
-    nulls = left_any_join(left, right, ["nm_id"], ["vol"], order_by=["version", "vol"], fill="null",
-                          broadcast_max_rows=broadcast_max_rows, rows_per_task=2)
+    nulls = left_any_join(left, right, ["nm_id"], ["vol"], order_by=["version", "vol"], fill="null")
     assert sorted((r.id, r.vol) for r in nulls.collect())[4] == (4, None)
 
 
-def test_salted_join_plan_has_no_cartesian_product(spark):
+def test_join_plan_has_no_cartesian_product(spark):
     left = spark.range(200).select(F.col("id"), (F.col("id") % 3 == 0).cast("long").alias("k"))
     right = spark.createDataFrame([(0, "a"), (1, "b")], "k long, v string")
-    out = left_join_skew_safe(left, right, ["k"], broadcast_max_rows=0, rows_per_task=10)
+    out = left_join_skew_safe(left, right, ["k"])
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Cartesian" not in plan and "BroadcastNestedLoop" not in plan
     got = {r.id: r.v for r in out.collect()}
@@ -61,8 +66,7 @@ def test_salted_join_plan_has_no_cartesian_product(spark):
 def test_any_join_property_matches_brute_force(spark, left_rows, right_rows):
     left = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(left_rows)], "id long, nm_id long, x long")
     right = spark.createDataFrame(right_rows, "nm_id long, version int, vol long")
-    out = left_any_join(left, right, ["nm_id"], ["vol"], order_by=["version", "vol"],
-                        broadcast_max_rows=0, rows_per_task=3)
+    out = left_any_join(left, right, ["nm_id"], ["vol"], order_by=["version", "vol"])
     best = {}
     for k, ver, vol in right_rows:
         key = (ver, -1 if vol is None else vol)
@@ -72,23 +76,21 @@ def test_any_join_property_matches_brute_force(spark, left_rows, right_rows):
     assert sorted((r.id, r.vol) for r in out.collect()) == expected
 
 
-def test_self_any_join_first_by_order(spark):
+def test_self_any_join_first_by_order(spark, either_join):
     df = spark.createDataFrame([(0, 1, 1, 10), (0, 0, 1, 11), (1, 2, 2, 20), (0, 5, 0, 7), (0, 6, 0, 8)],
                                "partition int, offset long, shk_id long, chrt_id long")
-    out = self_any_join(df, "shk_id", ["shk_id", "chrt_id"], ["partition", "offset"],
-                        broadcast_max_rows=0, rows_per_task=1)
+    out = self_any_join(df, "shk_id", ["shk_id", "chrt_id"], ["partition", "offset"])
     got = sorted((r.offset, r.shk_id_new, r.chrt_id_new) for r in out.collect())
     assert got == [(0, 1, 11), (1, 1, 11), (2, 2, 20), (5, 0, 7), (6, 0, 7)]
 
 
-def test_as_of_join_uses_rows_loaded_before(spark):
+def test_as_of_join_uses_rows_loaded_before(spark, either_join):
     h = dt.timedelta(hours=1)
     dim = _dim(spark, [(1, 5, 1, T0), (1, 50, 2, T0 + 5 * h), (1, 40, 1, T0 + 7 * h),
                        (2, None, 1, T0 + 30 * h)])
     left = spark.createDataFrame([(0, 1, T0 - h), (1, 1, T0), (2, 1, T0 + 6 * h), (3, 1, T0 + 8 * h),
                                   (4, 2, T0 + 31 * h), (5, 2, T0), (6, 3, T0)], "id long, nm_id long, timestamp timestamp")
     intervals = as_of_intervals(dim, ["nm_id"], "loaded_at", ["version", "loaded_at", "vol"], ["vol"])
-    for bmax in (1_000_000, 0):
-        out = as_of_join(left, "timestamp", intervals, ["nm_id"], ["vol"], broadcast_max_rows=bmax, rows_per_task=1)
-        got = sorted((r.id, r.vol) for r in out.collect())
-        assert got == [(0, 0), (1, 5), (2, 50), (3, 50), (4, None), (5, 0), (6, 0)]
+    out = as_of_join(left, "timestamp", intervals, ["nm_id"], ["vol"])
+    got = sorted((r.id, r.vol) for r in out.collect())
+    assert got == [(0, 0), (1, 5), (2, 50), (3, 50), (4, None), (5, 0), (6, 0)]

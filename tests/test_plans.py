@@ -28,21 +28,21 @@ def test_single_field_queries_parse_one_field(spark, data_dir):
     assert set(_from_json_widths(plan)) == {1 + 1}  # and the mark of payloads with an error
 
 
-def test_shuffled_lookup_when_broadcast_not_allowed(spark, data_dir):
-    spark.conf.set("spark.conveyor.lookup.broadcastMaxRows", "0")
-    spark.conf.set("spark.conveyor.lookup.rowsPerTask", "50")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_a_hot_product_is_split_over_tasks(spark, data_dir):
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1"}
+    folder = str(data_dir / "sf0.01")
+    whole = sorted(jobs.message_volumes(spark, folder).collect())
+    for name, value in small.items():
+        spark.conf.set(name, value)
     try:
-        df = jobs.message_volumes(spark, str(data_dir / "sf0.01"))
-        plan = _plan(df)
-        assert "SortMergeJoin" in plan and "CartesianProduct" not in plan
-        assert "_salt" in plan
-        salted = sorted(df.collect())
+        df = jobs.message_volumes(spark, folder)
+        split = sorted(df.collect())
+        plan = df._jdf.queryExecution().executedPlan().toString()
     finally:
-        spark.conf.unset("spark.conveyor.lookup.broadcastMaxRows")
-        spark.conf.unset("spark.conveyor.lookup.rowsPerTask")
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert salted == sorted(jobs.message_volumes(spark, str(data_dir / "sf0.01")).collect())
-
+        for name in small:
+            spark.conf.unset(name)
+    assert "SortMergeJoin(skew=true)" in plan and "CartesianProduct" not in plan
+    assert plan.split("== Initial Plan ==")[0].count("FileScan") == 2  # the topic and the dimension, once each
+    assert split == whole

@@ -6,9 +6,11 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.utils import StreamingQueryException
 
 from conveyor.sources.topic import KafkaAuth, jaas_config, kafka_options, topic_archive_stream, write_topic_archive
 from conveyor.streaming.jobs import await_end, start_enrich_stream, start_self_lookup_stream, stop_after_write
+from conveyor.streaming.merge import bucket_folders, current_table, start_volume_merge, volume_update_stream
 from conveyor.streaming.sinks import BatchFileSink
 from conveyor.schemas import ENRICHED_COLUMNS, SELF_LOOKUP_COLUMNS
 
@@ -115,15 +117,31 @@ def test_empty_input_writes_nothing(spark):
         spark.read.parquet(f"{root}/out").collect()
 
 
-def test_a_read_error_is_not_taken_for_a_missing_table(spark, tmp_path):
-    from conveyor.streaming.merge import read_snapshot
+def _merge(spark, root, name, rows, table):
+    _dim(spark).limit(0).union(spark.createDataFrame(rows, _dim(spark).schema)).coalesce(1).write.parquet(f"{root}/{name}")
+    await_end(start_volume_merge(volume_update_stream(spark, f"{root}/{name}"), table, f"{root}/checkpoint-{name}"))
 
-    assert read_snapshot(spark, str(tmp_path / "none")) is None
-    broken = tmp_path / "table" / "batch_id=0"
-    broken.mkdir(parents=True)
-    (broken / "part-0.parquet").write_bytes(b"made up for the test, not a Parquet file")
-    with pytest.raises(Exception, match="parquet|Parquet"):
-        read_snapshot(spark, str(tmp_path / "table")).collect()
+
+def test_volume_merge_keeps_newer_rows_under_a_new_checkpoint(spark, tmp_path):
+    table = f"{tmp_path}/table"
+    assert current_table(spark, table).count() == 0
+    _merge(spark, tmp_path, "first", [(1, 10, 1, T0), (2, 20, 5, T0)], table)
+    _merge(spark, tmp_path, "second", [(1, 11, 2, T0), (2, 19, 4, T0), (3, None, 1, T0)], table)
+    assert sorted((r.nm_id, r.vol) for r in current_table(spark, table).collect()) == [(1, 11), (2, 20), (3, None)]
+
+
+def test_a_read_error_fails_the_merge_and_keeps_the_table(spark, tmp_path):
+    table = f"{tmp_path}/table"
+    _merge(spark, tmp_path, "first", [(1, 10, 1, T0)], table)
+    (_, folder), = bucket_folders(spark, table).values()
+    part, = (tmp_path / "table" / folder).glob("bucket=*/*.parquet")
+    good = part.read_bytes()
+    part.with_name(f".{part.name}.crc").unlink()
+    part.write_bytes(b"made up for the test, not a Parquet file")
+    with pytest.raises(StreamingQueryException):
+        _merge(spark, tmp_path, "second", [(1, 11, 2, T0)], table)
+    part.write_bytes(good)
+    assert [r.vol for r in current_table(spark, table).collect()] == [10]
 
 
 def test_stream_jobs_of_an_empty_topic_return_no_rows(spark, tmp_path, data_dir):
