@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from conveyor.llm.common import PrefixHash, batch_slices, text_buffer, word_ranges, written
 
-LEAST_WORDS = 25
+# Sentences at the edges of a shared passage often differ, so a passage of 50 words may share few whole ones.
+LEAST_WORDS = 15
 _ENDS_SENTENCE = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 
 
