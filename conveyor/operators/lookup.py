@@ -137,27 +137,22 @@ def as_of_join(left: DataFrame, left_time: str, intervals: DataFrame, on: Sequen
                fill: str = "default", bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
     """Attach to each left row the interval values current at its `left_time` (at most one match).
 
-    Both sides are cut into time buckets: a left row falls in one bucket, an interval is copied into each
-    bucket it overlaps within the left side's time range. The join is then an equi-join on (key, bucket)
-    with a range check, so a hot key is spread over its buckets
-    instead of comparing every row of a key with every version.
+    Both sides are cut into time buckets: a left row falls in one bucket, and an interval is copied only into
+    those buckets that it overlaps and that hold left rows of its key. The join is then an equi-join on
+    (key, bucket) with a range check, so a hot key is spread over its buckets instead of comparing every row
+    of a key with every version.
     """
     on = list(on)
-    b = F.lit(bucket_micros)
-    bounds = left.agg(F.min(F.unix_micros(F.col(left_time))).alias("lo"),
-                      F.max(F.unix_micros(F.col(left_time))).alias("hi")).first()
     types = dict(intervals.dtypes)
-    marked = intervals.withColumn(_MATCHED, F.lit(True))
-    if bounds is None or bounds["lo"] is None:
-        lo_b = hi_b = 0
-    else:
-        lo_b, hi_b = bounds["lo"] // bucket_micros, bounds["hi"] // bucket_micros
-    first_b = F.greatest(F.lit(lo_b), F.floor(F.unix_micros("valid_from") / b))
-    last_b = F.least(F.lit(hi_b), F.coalesce(F.floor(F.unix_micros("valid_to") / b), F.lit(hi_b)))
-    right = (marked.where(first_b <= last_b)
-             .select(*on, "valid_from", "valid_to", *values, _MATCHED,
-                     F.explode(F.sequence(first_b, last_b)).alias("_bucket")))
-    lhs = left.withColumn("_bucket", F.floor(F.unix_micros(F.col(left_time)) / b))
+
+    def bucket(time: str) -> Column:
+        return F.floor(F.unix_micros(F.col(time)) / F.lit(bucket_micros))
+
+    lhs = left.withColumn("_bucket", bucket(left_time))
+    overlaps = (bucket("valid_from") <= F.col("_bucket")) & (
+        F.col("valid_to").isNull() | (bucket("valid_to") >= F.col("_bucket")))
+    right = (intervals.join(lhs.select(*on, "_bucket").distinct(), on).where(overlaps)
+             .select(*on, "_bucket", "valid_from", "valid_to", *values, F.lit(True).alias(_MATCHED)))
     cond = (F.col(left_time) >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col(left_time) < F.col("valid_to")))
     out = left_join_skew_safe(lhs, right, [*on, "_bucket"], condition=cond)
     if fill == "default":

@@ -5,10 +5,13 @@ The functions over a folder read `shk_create_raw` and `nm_volume_versions`; the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from conveyor.functions.clean import in_range_or_default
+from conveyor.functions.payload import is_json_object, payload_text
 from conveyor.functions.time import micros_to_ntz, parse_iso_micros
 from conveyor.operators.decode import decode_messages
 from conveyor.operators.lookup import left_any_join, left_join_skew_safe
@@ -113,6 +116,38 @@ def state_history(spark: SparkSession, folder: str) -> DataFrame:
     return shown.select("shk_id", "period", "state_id", "valid_from", until.alias("valid_to"), "messages")
 
 
+def field_types(topic: DataFrame, declared: Sequence[str]) -> DataFrame:
+    """Which top-level fields the payloads carry, by type of value: field, json_type, declared, messages, first_seen.
+
+    Only payloads that start with a complete JSON object count. A name repeated in an object has its last
+    value. A declared field that no message carries gives one row of type 'absent'.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.when(is_json_object("text"), F.from_json("text", "map<string,variant>", strict))
+    kind = lambda v: F.coalesce(F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0), F.lit("VOID"))
+    names = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
+    later = lambda i: F.slice("names", i + 2, F.size("names"))
+    carried = (topic.select("timestamp", payload_text("value").alias("text")).select("timestamp", values.alias("values"))
+               .select("timestamp", F.map_keys("values").alias("names"),
+                       F.transform(F.map_entries("values"), lambda e: F.struct(
+                           e["key"].alias("field"), kind(e["value"]).alias("kind"))).alias("fields"))
+               .select("timestamp", F.inline(
+                   F.when(F.size(F.array_distinct("names")) == F.size("names"), F.col("fields"))
+                   .otherwise(F.filter("fields", lambda e, i: ~F.array_contains(later(i), e["field"]))))))
+    json_type = F.coalesce(*(F.when(F.col("kind") == k, F.lit(name)) for k, name in names.items()), F.lit("number"))
+    counts = carried.groupBy("field", json_type.alias("json_type")).agg(
+        F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"))
+    known = topic.sparkSession.createDataFrame([(name,) for name in declared], "name string")
+    every = counts.join(F.broadcast(known), F.col("field") == F.col("name"), "full")
+    return every.select(F.coalesce("field", "name").alias("field"), F.coalesce("json_type", F.lit("absent")).alias("json_type"),
+                        F.col("name").isNotNull().alias("declared"), F.coalesce("messages", F.lit(0)).alias("messages"), "first_seen")
+
+
+def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """New, vanished and retyped payload fields, seen against the declared message schema."""
+    return field_types(spread(_topic(spark, folder)), [name for name, _ in MESSAGE_FIELDS])
+
+
 def repair_destination(found: DataFrame, topic: DataFrame, dimension: DataFrame, path: str) -> DataFrame:
     """Write the table that the full job should have left to `path`; return the rows lost or written too often.
 

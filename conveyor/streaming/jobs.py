@@ -18,7 +18,7 @@ from pyspark.sql.utils import StreamingQueryException
 
 from conveyor.plans import full_job, simple_job
 from conveyor.schemas import ENRICHED_COLUMNS, ENRICHED_DDL, SELF_LOOKUP_COLUMNS
-from conveyor.sources.tables import dimension_loader, read_table, table_path
+from conveyor.sources.tables import dimension_loader, read_table, read_written, table_path
 from conveyor.sources.topic import topic_archive_stream, write_topic_archive
 from conveyor.streaming.runner import checkpoint_location, counted_batches, run_batches, work_folder
 from conveyor.streaming.sinks import BatchFileSink, append_by_position
@@ -234,13 +234,20 @@ class TableSink:
 
 
 def enrich_stream_to_table(spark: SparkSession, folder: str, cap: int = FULL_JOB_BATCH_CAP) -> DataFrame:
-    """The full stream appending into a 20-column table by position; returns the table's content."""
+    """The full stream appending into a 20-column table by position; returns the table's content.
+
+    The catalog entry is dropped at the end of the run; its files stay in the run's folder.
+    """
     run = _FeedRun(spark, folder, "enrich-table")
     path = _archive(spark, run.topic(), run.root, cap)
-    table = _create_destination_table(spark, f"{run.root}/table")
-    await_end(start_enrich_stream(topic_archive_stream(spark, path), run.dimension(), TableSink(table),
-                                  run.checkpoint(), BACKFILL_TRIGGER))
-    return spark.table(table)
+    location = f"{run.root}/table"
+    table = _create_destination_table(spark, location)
+    try:
+        await_end(start_enrich_stream(topic_archive_stream(spark, path), run.dimension(), TableSink(table),
+                                      run.checkpoint(), BACKFILL_TRIGGER))
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+    return read_written(spark, location, ENRICHED_DDL)
 
 
 def topic_replay(spark: SparkSession, folder: str, cap: int = FULL_JOB_BATCH_CAP) -> DataFrame:

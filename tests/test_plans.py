@@ -2,7 +2,10 @@
 
 import re
 
+import pytest
+
 from conveyor import jobs
+from conveyor.operators.conform import StagingRangeError
 from conveyor.plans import full_job
 
 
@@ -46,3 +49,13 @@ def test_a_hot_product_is_split_over_tasks(spark, data_dir):
     assert "SortMergeJoin(skew=true)" in plan and "CartesianProduct" not in plan
     assert plan.split("== Initial Plan ==")[0].count("FileScan") == 2  # the topic and the dimension, once each
     assert split == whole
+
+
+def test_strict_mode_names_the_offending_column(spark):
+    # A message made up for this test, with a negative product id.
+    payload = b'{"shk_id":1,"nm_id":-5,"dt":"2024-01-01T00:00:00Z"}'
+    raw = spark.createDataFrame([(0, 1, payload)], "partition int, offset long, value binary")
+    dimension = spark.createDataFrame([], "nm_id long, vol long, version int, loaded_at timestamp")
+    with pytest.raises(StagingRangeError, match="nm_id"):
+        full_job.enrich(raw, dimension, strict=True)
+    assert full_job.enrich(raw, dimension).first()["nm_id"] == 0

@@ -8,6 +8,7 @@ import pytest
 
 import brute_force as bf
 from conveyor import jobs, reports
+from conveyor.schemas import MESSAGE_FIELDS
 
 HOUR = dt.timedelta(hours=1)
 
@@ -134,3 +135,29 @@ def test_quarantine_splits_the_topic(spark, feed, tmp_path):
     assert rejected == {(m["partition"], m["offset"]): (bf.reason(m["value"]), m["value"]) for m in raw if bf.reason(m["value"])}
     assert kept.count() + len(rejected) == len(raw)
     assert sorted(r.shk_id for r in kept.collect()) == sorted(_clean(m, "shk_id") for m in raw if not bf.reason(m["value"]))
+
+
+def _json_type(value):
+    kinds = {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object"}
+    return kinds.get(type(value), "number")
+
+
+def test_field_types(spark, feed):
+    folder, raw = feed
+    seen = defaultdict(list)
+    for m in raw:
+        for name, value in (m["json"] or {}).items():
+            seen[name, _json_type(value)].append(m["timestamp"])
+    declared = {name for name, _ in MESSAGE_FIELDS}
+    expected = [(name, kind, name in declared, len(times), min(times)) for (name, kind), times in seen.items()]
+    expected += [(name, "absent", True, 0, None) for name in declared - {name for name, _ in seen}]
+    assert _rows(reports.schema_drift(spark, folder)) == sorted(expected, key=str)
+
+
+def test_field_types_of_odd_payloads(spark):
+    # Payloads made up for this test: a repeated name, text after the object, a cut-off object, a nested value.
+    payloads = [b'{"a":1,"a":"x"}', b'{"a":null} tail', b'{"a":1,"b":', b'{"b":{"c":[1]}}', b"[1]", b"", None]
+    rows = [(HOUR * i + dt.datetime(2024, 1, 1), p) for i, p in enumerate(payloads)]
+    topic = spark.createDataFrame(rows, "timestamp timestamp, value binary")
+    found = {tuple(r)[:4] for r in reports.field_types(topic, ["a", "z"]).collect()}
+    assert found == {("a", "string", True, 1), ("a", "null", True, 1), ("b", "object", False, 1), ("z", "absent", True, 0)}
