@@ -16,7 +16,7 @@ from conveyor.streaming.runner import work_folder
 SPACE_CHARACTERS = " \t\n\x0b\f\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

@@ -121,11 +121,12 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cut = []
-            for a, b, sizes in zip(*(batch.column(c).to_pylist() for c in ("before", "lines", "sizes"))):
-                runs = [r for r in aligned_blocks(a, b) if sum(sizes[r[0]:r[1]]) >= least_words]
-                cut.append([i for start, end in runs for i in range(start, end)])
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "cut": pa.array(cut, pa.list_(pa.int32()))})
+            for at in range(0, batch.num_rows, 256):
+                rows, cut = batch.slice(at, 256), []
+                for a, b, sizes in zip(*(rows.column(c).to_pylist() for c in ("before", "lines", "sizes"))):
+                    runs = [r for r in aligned_blocks(a, b) if sum(sizes[r[0]:r[1]]) >= least_words]
+                    cut.append([i for start, end in runs for i in range(start, end)])
+                yield pa.record_batch({"doc_id": rows.column("doc_id"), "cut": pa.array(cut, pa.list_(pa.int32()))})
 
     pairs = written(overlapping_pairs(lines, least_words), "pairs")
     both = (pairs.join(lines.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("before")), "earlier")
