@@ -43,8 +43,14 @@ def aligned_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]
     """Runs (start, end) of `later` that patience diff aligns with equal runs of `earlier`.
 
     Equal lines at both ends of a stretch are matched; lines that occur once on each side then split the
-    stretch, along their longest chain in common order, and each part is treated alike.
+    stretch, along their longest chain in common order, and each part is treated alike. Lines that only one
+    side has are set aside first, so a pair costs little more than what it shares.
     """
+    if earlier == later:
+        return [(0, len(later))] if later else []
+    common = set(earlier).intersection(later)
+    first, second = ([i for i, x in enumerate(side) if x in common] for side in (earlier, later))
+    earlier, later = [earlier[i] for i in first], [later[j] for j in second]
     match: dict[int, int] = {}
     stretches = [(0, len(earlier), 0, len(later))]
     while stretches:
@@ -79,11 +85,13 @@ def aligned_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]
         if anchors:
             stretches.append((a, a_end, b, b_end))
     blocks: list[tuple[int, int]] = []
-    for j in sorted(match):
-        if blocks and blocks[-1][1] == j and match[j] == match[j - 1] + 1:
+    last = None
+    for i, j in ((first[match[k]], second[k]) for k in sorted(match)):
+        if last == (i - 1, j - 1):
             blocks[-1] = (blocks[-1][0], j + 1)
         else:
             blocks.append((j, j + 1))
+        last = i, j
     return blocks
 
 
