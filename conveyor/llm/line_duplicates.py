@@ -87,6 +87,47 @@ def aligned_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]
     return blocks
 
 
+def short_runs(lines: np.ndarray, sizes: np.ndarray, firsts: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of the shortest runs of `least_words` words or more from each line on and up to each line.
+
+    `firsts` is each text's first line (one more entry for the end); no run reaches over the end of its text.
+    Every block of so many words is made up of such runs, so texts that share a block share its runs.
+    """
+    total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    at = np.arange(len(sizes))
+    onward = np.searchsorted(total, total[:-1] + least_words)
+    back = np.searchsorted(total, total[1:] - least_words, side="right") - 1
+    new = onward[back] != at + 1
+    text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+    text, start, end = np.concatenate([text, text[new]]), np.concatenate([at, back[new]]), np.concatenate([onward, at[new] + 1])
+    inside = (start >= firsts[text]) & (end <= firsts[text + 1])
+    start, end = start[inside], end[inside]
+    return start, end, PrefixHash(np.ascontiguousarray(lines).view(np.uint8)).of(start * 8, end * 8)
+
+
+def repeated_in(earlier: list[int], earlier_sizes: list[int], later: list[int], sizes: list[int], least_words: int) -> list[int]:
+    """The lines of `later` to delete, so that no block of `least_words` words that `earlier` has is left.
+
+    Alignment gives each line of `earlier` one partner at most and keeps to one order. Further copies and moved
+    passages are then looked up in what is left, until it has none.
+    """
+    cut = np.zeros(len(later), dtype=bool)
+    for start, end in aligned_blocks(earlier, later):
+        if sum(sizes[start:end]) >= least_words:
+            cut[start:end] = True
+    runs = lambda x, n: short_runs(x, n, np.array([0, len(x)]), least_words)
+    lines, words = np.array(later, dtype=np.int64), np.array(sizes, dtype=np.int64)
+    held = runs(np.array(earlier, dtype=np.int64), np.array(earlier_sizes, dtype=np.int64))[2]
+    while True:
+        left = np.flatnonzero(~cut)
+        starts, ends, codes = runs(lines[left], words[left])
+        found = np.isin(codes, held)
+        if not found.any():
+            return np.flatnonzero(cut).tolist()
+        for start, end in zip(starts[found], ends[found]):
+            cut[left[start:end]] = True
+
+
 def line_table(docs: DataFrame) -> DataFrame:
     """doc_id, the hashes of a text's lines in order and their numbers of words."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,15 +164,14 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows, cut = batch.slice(at, 256), []
-                for a, b, sizes in zip(*(rows.column(c).to_pylist() for c in ("before", "lines", "sizes"))):
-                    runs = [r for r in aligned_blocks(a, b) if sum(sizes[r[0]:r[1]]) >= least_words]
-                    cut.append([i for start, end in runs for i in range(start, end)])
+                for pair in zip(*(rows.column(c).to_pylist() for c in ("before", "before_sizes", "lines", "sizes"))):
+                    cut.append(repeated_in(*pair, least_words))
                 yield pa.record_batch({"doc_id": rows.column("doc_id"), "cut": pa.array(cut, pa.list_(pa.int32()))})
 
     pairs = written(overlapping_pairs(lines, least_words), "pairs")
-    both = (pairs.join(lines.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("before")), "earlier")
-            .join(lines.withColumnRenamed("doc_id", "later"), "later"))
-    found = both.select(F.col("later").alias("doc_id"), "before", "lines", "sizes").mapInArrow(
+    before = lines.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("before"), F.col("sizes").alias("before_sizes"))
+    both = pairs.join(before, "earlier").join(lines.withColumnRenamed("doc_id", "later"), "later")
+    found = both.select(F.col("later").alias("doc_id"), "before", "before_sizes", "lines", "sizes").mapInArrow(
         align, "doc_id long, cut array<int>")
     return (found.filter(F.size("cut") > 0).groupBy("doc_id")
             .agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut")))

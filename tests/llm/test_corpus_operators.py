@@ -344,6 +344,21 @@ def test_aligned_blocks_are_common_runs():
     assert line_duplicates.aligned_blocks([1, 2, 3, 4], [9, 2, 3, 8, 4]) == [(1, 3), (4, 5)]
 
 
+def test_no_copy_of_a_shared_block_is_left():
+    repeated = lambda a, b, least: line_duplicates.repeated_in(a, [x % 5 + 1 for x in a], b, [x % 5 + 1 for x in b], least)
+    passage = [14, 24, 34]
+    assert repeated([1, *passage, 2, *passage, 3], [5, *passage, 6, *passage, 7, *passage, 8], 15) == [1, 2, 3, 5, 6, 7, 9, 10, 11]
+    draw = random.Random(10)
+    for _ in range(500):
+        a, b = ([draw.randrange(9) for _ in range(draw.randrange(25))] for _ in range(2))
+        cut = repeated(a, b, 8)
+        held = {tuple(a[i:j]) for i in range(len(a)) for j in range(i + 1, len(a) + 1)}
+        common = lambda x: [range(i, j) for i in range(len(x)) for j in range(i + 1, len(x) + 1)
+                            if tuple(x[i:j]) in held and sum(n % 5 + 1 for n in x[i:j]) >= 8]
+        assert not common([x for i, x in enumerate(b) if i not in cut])
+        assert bool(cut) == bool(common(b))
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_dir):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     folder = str(data_dir / "sf0.001")
