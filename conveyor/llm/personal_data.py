@@ -32,14 +32,13 @@ LOOKALIKE = re.compile("[" + "".join(map(chr, LOOKALIKES)) + "]")
 
 DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
                "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-_ONE = "(?:" + "|".join(DIGIT_WORDS) + ")"
+# ASCII alone, or ignoring case would take a long s for an s, and the word would not be in DIGIT_WORDS.
+_ONE = "(?a:" + "|".join(DIGIT_WORDS) + ")"
 DISGUISE = re.compile(
     rf"(?P<digits>\b{_ONE}(?:[ -]{_ONE})*\b)"
     r"|(?P<at>\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?|(?<=[a-z0-9]) at (?=[a-z0-9-]+(?: dot |\s?[\[({<]\s?(?:dot|\.)|\.[a-z])))"
     r"|(?P<dot>\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?|(?<=[a-z0-9]) dot (?=[a-z0-9]))"
     r"|(?P<hidden>[­​-‍⁠﻿]+)", re.IGNORECASE)
-# One of these must be in a text for DISGUISE to bear on an identifier.
-SIGN = re.compile(rf"[\[({{<]\s?(?:at|@|dot|\.)\s?[\])}}>]| dot |\b{_ONE}[ -]{_ONE}\b|[­​-‍⁠﻿]", re.IGNORECASE)
 
 
 def emails(text: str) -> Iterator[Span]:
@@ -118,7 +117,7 @@ def undisguised(text: str) -> tuple[str, list[int], list[int], list[Span]]:
 
 def disguised_identifiers(text: str) -> list[tuple[int, int, str]]:
     """Identifiers that appear once disguises are undone, as spans of the source text."""
-    if not (SIGN.search(text) or LOOKALIKE.search(text)):
+    if not (DISGUISE.search(text) or LOOKALIKE.search(text)):
         return []
     plain, there, here, changed = undisguised(text)
     starts = [c[0] for c in changed]

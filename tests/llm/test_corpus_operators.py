@@ -301,6 +301,8 @@ def test_plain_identifiers_match_their_patterns(docs, rows, empty):
     # Identifiers made up for the test.
     ("é write to jo.doe [at] mail [dot] example [dot] com now", "email", "jo.doe [at] mail [dot] example [dot] com"),
     ("write jo.doe at example dot com, please", "email", "jo.doe at example dot com"),
+    ("write jo.doe at example.com, please", "email", "jo.doe at example.com"),
+    ("host 10.0.0.seven is up", "ip", "10.0.0.seven"),
     ("host 10 dot 0 dot 0 dot 7 is up", "ip", "10 dot 0 dot 0 dot 7"),
     ("card four one one one 1111 1111 one one one one ok", "card", "four one one one 1111 1111 one one one one"),
     ("mail jо@exаmple.com today", "email", "jо@exаmple.com"),
@@ -314,6 +316,7 @@ def test_disguised_identifiers_map_to_the_source(text, kind, source):
 
 def test_plain_prose_has_no_disguised_identifiers():
     assert personal_data.find_identifiers("Meet me at noon. One two three dot dot. We were at home at 5 [at best].")[1] == []
+    assert personal_data.find_identifiers("The \u017feven f\u0130ve men.")[1] == []
 
 
 def test_repeated_passages_stay_in_one_document(spark, docs, empty):
