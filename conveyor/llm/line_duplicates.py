@@ -128,37 +128,39 @@ def repeated_in(earlier: list[int], earlier_sizes: list[int], later: list[int],
             cut[left[start:end]] = True
 
 
-def line_table(docs: DataFrame) -> DataFrame:
-    """doc_id, the hashes of a text's lines in order and their numbers of words."""
+def line_table(docs: DataFrame, least_words: int) -> DataFrame:
+    """doc_id, the hashes of a text's lines in order, their numbers of words, and the hashes of its short runs."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in batch_slices(batch, "text"):
                 _, _, n, codes, firsts = lines_of(rows.column("text"))
-                lists = lambda x: pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), x)
-                yield pa.record_batch({"doc_id": rows.column("doc_id"), "lines": lists(pa.array(codes.view(np.int64))),
-                                       "sizes": lists(pa.array(n, pa.int32()))})
+                starts, _, runs = short_runs(codes, n, firsts, least_words)
+                order = np.argsort(starts, kind="stable")
+                lists = lambda x, at: pa.ListArray.from_arrays(pa.array(at, pa.int32()), x)
+                yield pa.record_batch({"doc_id": rows.column("doc_id"), "lines": lists(pa.array(codes.view(np.int64)), firsts),
+                                       "sizes": lists(pa.array(n, pa.int32()), firsts),
+                                       "runs": lists(pa.array(runs[order].view(np.int64)), np.searchsorted(starts[order], firsts))})
 
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return slim.mapInArrow(hashed, "doc_id long, lines array<long>, sizes array<int>")
+    return slim.mapInArrow(hashed, "doc_id long, lines array<long>, sizes array<int>, runs array<long>")
 
 
-def overlapping_pairs(lines: DataFrame, least_words: int) -> DataFrame:
-    """Pairs (earlier, later) of documents that share lines of `least_words` words or more in all.
+def overlapping_pairs(lines: DataFrame) -> DataFrame:
+    """Pairs (earlier, later) of documents that have a short run of lines in common.
 
-    A line ties each later document to the first one that has it. However many documents share a line, it
-    gives one pair for each of them, and a document has no more pairs than its words allow.
+    A run ties each later document to the first one that has it. However many documents share a run, it gives
+    one pair for each of them, and every block that an earlier document has is found by its runs.
     """
-    each = lines.select("doc_id", F.explode(F.arrays_zip("lines", "sizes")).alias("x")).select(
-        "doc_id", F.col("x.lines").alias("line"), F.col("x.sizes").alias("size"))
-    firsts = each.groupBy("line").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).filter("earlier < last")
-    return (each.join(firsts.drop("last"), "line").filter("earlier < doc_id")
-            .groupBy("earlier", F.col("doc_id").alias("later")).agg(F.sum("size").alias("words"))
-            .filter(F.col("words") >= least_words).drop("words"))
+    each = lines.select("doc_id", F.explode("runs").alias("run"))
+    firsts = each.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).filter("earlier < last")
+    return (each.join(firsts.drop("last"), "run").filter("earlier < doc_id")
+            .select("earlier", F.col("doc_id").alias("later")).distinct())
 
 
 def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """doc_id and the numbers of the lines to delete, for every document that has any."""
-    lines = written(line_table(docs), "lines")
+    table = written(line_table(docs, least_words), "lines")
+    lines = table.drop("runs")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,7 +170,7 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
                     cut.append(repeated_in(*pair, least_words))
                 yield pa.record_batch({"doc_id": rows.column("doc_id"), "cut": pa.array(cut, pa.list_(pa.int32()))})
 
-    pairs = written(overlapping_pairs(lines, least_words), "pairs")
+    pairs = written(overlapping_pairs(table), "pairs")
     before = lines.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("before"), F.col("sizes").alias("before_sizes"))
     both = pairs.join(before, "earlier").join(lines.withColumnRenamed("doc_id", "later"), "later")
     found = both.select(F.col("later").alias("doc_id"), "before", "before_sizes", "lines", "sizes").mapInArrow(

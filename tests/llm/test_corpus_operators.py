@@ -347,6 +347,15 @@ def test_aligned_blocks_are_common_runs():
     assert line_duplicates.aligned_blocks([1, 2, 3, 4], [9, 2, 3, 8, 4]) == [(1, 3), (4, 5)]
 
 
+def test_blocks_of_lines_that_first_occur_apart_are_found(spark):
+    short = [f"{x} two three four five six." for x in "abcd"]
+    rest = "Nothing else is shared here."
+    texts = [*(f"{x} own{i}." for i, x in enumerate(short)), " ".join(["Start.", *short]), " ".join([*short, rest])]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(line_duplicates.drop_repeated_lines(frame), "text", "removed_words")
+    assert got == {**{i: (t, 0) for i, t in enumerate(texts)}, 5: (rest, 24)}
+
+
 def test_no_copy_of_a_shared_block_is_left():
     repeated = lambda a, b, least: line_duplicates.repeated_in(a, [x % 5 + 1 for x in a], b, [x % 5 + 1 for x in b], least)
     passage = [14, 24, 34]
