@@ -1,12 +1,12 @@
-"""Runnable corpus jobs over a folder that holds a `documents` table (doc_id, text, lang, source, n_chars)."""
+"""Runnable corpus jobs over a folder that holds `documents` (doc_id, text, lang, source, n_chars) and `embeddings`."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conveyor.llm import (exact_duplicates, line_duplicates, mixing, near_duplicates, packing, personal_data,
-                          quality_rules, sharding, token_counts, token_files)
+from conveyor.llm import (exact_duplicates, fill_middle, hard_negatives, line_duplicates, mixing, near_duplicates, packing,
+                          personal_data, quality_rules, sharding, token_counts, token_files, word_pieces)
 from conveyor.llm.token_counts import default_model
 from conveyor.sources.tables import read_table
 
@@ -63,3 +63,25 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it."""
     return quality_rules.apply_quality_rules(read_table(spark, folder, "documents"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector and its nearest ones of the same label: the nearest of other labels, not too near.
+
+    Every seventh label is moved on by one, so that labels and vectors disagree in places, as labels in use do.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(read_table(spark, folder, "embeddings").withColumn("label", moved), F.col("vec_id") % 50 == 0)
+
+
+def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode and decode every document with a sentencepiece model; checksums of both."""
+    return word_pieces.round_trip(read_table(spark, folder, "documents"), default_model("piece_bpe_32k.model"))
+
+
+def middle_last_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document reordered for training to fill in the middle, with checksums of it and of the text rebuilt from it."""
+    made = fill_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    text = fill_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(text, 256).alias("restored_sha256"))

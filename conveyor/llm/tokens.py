@@ -19,23 +19,27 @@ ENCODE_AT_ONCE = 4096
 
 
 class PieceCache:
-    """What `encode` makes of pieces of text, kept between batches and emptied when it holds `limit` pieces."""
+    """What `encode` makes of pieces of text, kept between batches, for `limit` pieces at most.
+
+    Pieces are kept in two halves. When the newer half is full it becomes the older one, whose pieces are
+    forgotten with the next change unless they were used in between.
+    """
 
     def __init__(self, encode: Callable[[Sequence[str]], Sequence], limit: int = CACHE_ENTRIES):
-        self.known: dict = {}
+        self.newer: dict = {}
+        self.older: dict = {}
         self.encode, self.limit = encode, limit
 
     def look_up(self, pieces: list[str]) -> list:
-        found = list(map(self.known.get, pieces))
-        new = [i for i, x in enumerate(found) if x is None]
-        if new:
-            texts = [pieces[i] for i in new]
-            made = self.encode(texts)
-            for i, x in zip(new, made):
-                found[i] = x
-            if len(self.known) + len(new) > self.limit:
-                self.known.clear()
-            self.known.update(zip(texts, made))
+        found = list(map(self.newer.get, pieces))
+        missing = [i for i, x in enumerate(found) if x is None]
+        if missing:
+            if len(self.newer) + len(missing) > self.limit // 2:
+                self.newer, self.older = {}, self.newer
+            kept = [self.older.get(pieces[i]) for i in missing]
+            made = iter(self.encode([pieces[i] for i, x in zip(missing, kept) if x is None]))
+            for i, x in zip(missing, kept):
+                self.newer[pieces[i]] = found[i] = next(made) if x is None else x
         return found
 
 
