@@ -4,8 +4,8 @@ Decoding follows a permissive JSON reading: a payload is accepted when it starts
 with one complete JSON object; anything after that object is ignored. Inside an accepted object a
 missing, null or wrongly typed field is null on its own, unknown fields are ignored, names are
 case-sensitive and a repeated name keeps its last value. A text field given a number, array or object
-holds that value as compact JSON text. Spark's `from_json` implements exactly this reading, so the
-functions here only frame it.
+holds that value as compact JSON text. Spark's `from_json` reads so but for repeated names and for where an
+object ends; the functions here see to these.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 # JSON white space characters.
 _WHITE_SPACE = " \t\n\r"
 _MARK = "_unparsed"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def payload_text(value: Column | str) -> Column:
@@ -29,13 +30,35 @@ def decode_json(text: Column | str, schema: T.StructType) -> Column:
     """Parse JSON text into `schema`; a payload that does not start with one complete JSON object gives null.
 
     The parser keeps the fields it read before an error, and marks such a row. Only marked rows are looked at
-    again: a wrongly typed field leaves the object complete, a cut-off payload does not.
+    again: a wrongly typed field leaves the object complete, a cut-off payload does not. If the object repeats a
+    name, the parser may have kept an earlier value where the last one has the wrong type.
     """
     col = F.col(text) if isinstance(text, str) else text
     marked = T.StructType([*schema.fields, T.StructField(_MARK, T.StringType())])
-    parsed = F.from_json(col, marked, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MARK,
-                                       "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.when(parsed[_MARK].isNull() | F.json_object_keys(col).isNotNull(), parsed)
+    parsed = F.from_json(col, marked, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MARK, **_STRICT})
+    names = F.json_object_keys(col)
+    return (F.when(parsed[_MARK].isNull(), parsed)
+            .when(~is_json_object(col), F.lit(None).cast(marked))
+            .when(F.size(F.array_distinct(names)) < F.size(names), _last_values(col, marked))
+            .otherwise(parsed))
+
+
+def _last_values(text: Column, schema: T.StructType) -> Column:
+    """The object's fields by `schema`, each from the last entry of its name; a wrongly typed one is null."""
+    kinds = F.map_entries(F.from_json(text, "map<string,variant>", _STRICT))
+    texts = F.map_values(F.from_json(text, "map<string,string>", _STRICT))
+    entries = F.reverse(F.transform(F.arrays_zip(kinds.alias("kinds"), texts.alias("texts")), lambda e: F.struct(
+        e["kinds"]["key"].alias("name"), F.schema_of_variant(e["kinds"]["value"]).alias("kind"), e["texts"].alias("text"))))
+    wanted = {T.LongType(): "BIGINT", T.BooleanType(): "BOOLEAN"}
+
+    def value(found: Column, field: T.StructField) -> Column:
+        last = F.get(F.filter(found, lambda e: e["name"] == field.name), F.lit(0))
+        typed = last["text"].try_cast(field.dataType)
+        kind = wanted.get(field.dataType)
+        return (F.when(last["kind"] == kind, typed) if kind else typed).alias(field.name)
+
+    # Through an array of one, so that the entries are made once for all fields.
+    return F.get(F.transform(F.array(entries), lambda found: F.struct(*(value(found, f) for f in schema.fields))), F.lit(0))
 
 
 def is_blank(value: Column | str) -> Column:
@@ -47,14 +70,9 @@ def is_blank(value: Column | str) -> Column:
 def is_json_object(text: Column | str, decoded_fields: list[Column] | None = None) -> Column:
     """True when the text starts, after white space, with one complete JSON object.
 
-    `json_object_keys` tokenizes the first top-level value and is null for anything but a complete
-    object. When the already decoded fields are passed, the second scan runs only for rows where all of
-    them are null, because `decode_json` yields a value only from a complete leading object.
+    When the already decoded fields are passed, the text is scanned only in rows where all of them are null,
+    because `decode_json` yields a value only from a complete leading object.
     """
     col = F.col(text) if isinstance(text, str) else text
-    keys_ok = F.json_object_keys(col).isNotNull()
-    if not decoded_fields:
-        return F.coalesce(keys_ok, F.lit(False))
-    any_value = F.greatest(*[f.isNotNull() for f in decoded_fields]) if len(decoded_fields) > 1 \
-        else decoded_fields[0].isNotNull()
-    return F.when(any_value, F.lit(True)).otherwise(F.coalesce(keys_ok, F.lit(False)))
+    complete = F.from_json(col, "map<string,variant>", _STRICT).isNotNull()
+    return F.coalesce(*(F.when(f.isNotNull(), F.lit(True)) for f in decoded_fields or []), complete)

@@ -7,23 +7,19 @@ Streaming jobs are in `conveyor.streaming.jobs`.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conveyor.functions.clean import clean_expiry_date, fill_string, in_range_or_default, to_flag
 from conveyor.functions.time import parse_iso_timestamp, shift_timestamp
-from conveyor.operators.conform import StagingRangeError, range_violations
+from conveyor.operators.conform import range_violations
 from conveyor.operators.decode import decode_messages
 from conveyor.operators.validate import bad_message_report
 from conveyor.plans import full_job, simple_job
-from conveyor.schemas import ENRICHED_DDL, MESSAGE_FIELDS
+from conveyor.schemas import MESSAGE_FIELDS
 from conveyor.sources.tables import read_table, spread
 from conveyor.streaming.runner import work_folder
 
-log = logging.getLogger(__name__)
-
 TOPIC_TABLE = "shk_create_raw"
 TEST_TOPIC_TABLE = "shk_test_raw"
 VOLUME_TABLE = "nm_volume_versions"
@@ -141,12 +137,8 @@ def enrich_backfill_point_in_time(spark: SparkSession, folder: str) -> DataFrame
 
 
 def enrich_backfill_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """The full job in strict mode: any unsigned value out of range fails the batch and nothing is returned."""
-    try:
-        return full_job.enrich(_topic(spark, folder), _volumes(spark, folder), strict=True)
-    except StagingRangeError as err:
-        log.error("strict batch rejected: %s", err)
-        return spark.createDataFrame([], ENRICHED_DDL)
+    """The full job in strict mode: an unsigned value out of range raises a `StagingRangeError` before any row is written."""
+    return full_job.enrich(_topic(spark, folder), _volumes(spark, folder), strict=True)
 
 
 def enrich_backfill_with_quarantine(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Conform cleaned rows to the staging types: defaults for nulls, range checks, renames and tags."""
+"""Conform cleaned rows to the staging types: defaults for nulls and range checks."""
 
 from __future__ import annotations
 
@@ -64,12 +64,3 @@ def assert_in_range(df: DataFrame, ranges: Mapping[str, int | None] = UNSIGNED_R
     first = range_violations(df, ranges, keep=()).limit(1).collect()
     if first:
         raise StagingRangeError(first[0]["column_name"], first[0]["bad_value"])
-
-
-def tag_and_rename(df: DataFrame, renames: Mapping[str, str] | None = None,
-                   constants: Mapping[str, object] | None = None) -> DataFrame:
-    """Rename columns and append constant columns (such as the source tag)."""
-    out = df.withColumnsRenamed(dict(renames)) if renames else df
-    if constants:
-        out = out.withColumns({k: F.lit(v) for k, v in constants.items()})
-    return out

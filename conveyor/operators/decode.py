@@ -1,4 +1,4 @@
-"""Decode message envelopes into typed columns and project the fields a job keeps."""
+"""Decode message envelopes into typed columns of the fields a job keeps."""
 
 from __future__ import annotations
 
@@ -27,9 +27,3 @@ def decode_messages(raw: DataFrame, fields: list[tuple[str, T.DataType]] = MESSA
     schema = struct_of(fields, wanted)
     parsed = raw.select(*keep, decode_json(payload_text(value), schema).alias(_PARSED))
     return parsed.select(*keep, *[F.col(_PARSED).getField(n).alias(n) for n in wanted])
-
-
-def project_fields(df: DataFrame, struct_col: str, names: Sequence[str],
-                   keep: Sequence[str] = ()) -> DataFrame:
-    """Lift the listed fields of a struct column to top-level columns, in list order."""
-    return df.select(*keep, *[F.col(struct_col).getField(n).alias(n) for n in names])

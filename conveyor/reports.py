@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from conveyor.functions.clean import in_range_or_default
-from conveyor.functions.payload import is_json_object, payload_text
+from conveyor.functions.payload import payload_text
 from conveyor.functions.time import micros_to_ntz, parse_iso_micros
 from conveyor.operators.decode import decode_messages
 from conveyor.operators.lookup import left_any_join, left_join_skew_safe
@@ -122,8 +122,7 @@ def field_types(topic: DataFrame, declared: Sequence[str]) -> DataFrame:
     Only payloads that start with a complete JSON object count. A name repeated in an object has its last
     value. A declared field that no message carries gives one row of type 'absent'.
     """
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    values = F.when(is_json_object("text"), F.from_json("text", "map<string,variant>", strict))
+    values = F.from_json("text", "map<string,variant>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     kind = lambda v: F.coalesce(F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0), F.lit("VOID"))
     names = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
     later = lambda i: F.slice("names", i + 2, F.size("names"))

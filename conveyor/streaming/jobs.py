@@ -20,6 +20,7 @@ from conveyor.plans import full_job, simple_job
 from conveyor.schemas import ENRICHED_COLUMNS, ENRICHED_DDL, SELF_LOOKUP_COLUMNS
 from conveyor.sources.tables import dimension_loader, read_table, read_written, table_path
 from conveyor.sources.topic import topic_archive_stream, write_topic_archive
+from conveyor.streaming import live_tables
 from conveyor.streaming.runner import checkpoint_location, counted_batches, run_batches, work_folder
 from conveyor.streaming.sinks import BatchFileSink, append_by_position
 
@@ -319,3 +320,23 @@ def volume_merge_stream(spark: SparkSession, folder: str, files: int = 4) -> Dat
                                  checkpoint_location(f"{run.root}/checkpoints", APP, "nm_volume_versions"),
                                  BACKFILL_TRIGGER))
     return current_table(spark, table)
+
+
+# --- tables kept current -------------------------------------------------------------------------------
+
+def hourly_volume_stream(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """Goods and volume per warehouse and hour, kept current over the whole topic in `batches` micro-batches."""
+    run = _FeedRun(spark, folder, "hourly-volumes")
+    topic, table = run.topic(), f"{run.root}/table"
+    path = _archive(spark, topic, run.root, _small_cap(topic, batches))
+    await_end(live_tables.start_hourly_volumes(topic_archive_stream(spark, path), run.dimension(), table, run.checkpoint()))
+    return live_tables.hourly_volumes(spark, table)
+
+
+def work_session_stream(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """Work sessions of employees, kept current over the whole topic in `batches` micro-batches."""
+    run = _FeedRun(spark, folder, "work-sessions")
+    topic, table = run.topic(), f"{run.root}/table"
+    path = _archive(spark, topic, run.root, _small_cap(topic, batches))
+    await_end(live_tables.start_work_sessions(topic_archive_stream(spark, path), table, run.checkpoint()))
+    return live_tables.work_sessions(spark, table)

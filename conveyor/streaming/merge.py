@@ -1,73 +1,53 @@
-"""Keep a compacted current-volume table up to date from a stream of versioned dimension rows.
+"""Keep the current volume of every product up to date from a stream of versioned dimension rows.
 
-The table is cut into BUCKETS by product. A micro-batch rewrites only the buckets that it touches, into a new
-folder, and then appends a line per bucket to the table's log, which names the folder that holds the bucket
-from now on. Readers follow the log, so a batch that ended before its log entry changes nothing. A replayed
-batch, or all of them under a new checkpoint, merges rows that the table knows already, which changes nothing.
+A micro-batch appends its newest row of each product as a small part, whatever the size of the table. Readers
+take the newest row per product from all parts, so a batch that is replayed changes nothing, nor does the whole
+stream under a new checkpoint. Every few batches the parts are rewritten as one, from which readers then start.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from conveyor.operators.lookup import latest_version
-from conveyor.plans.full_job import VOLUME_ORDER
-from conveyor.schemas import VOLUME_COLUMNS
+from conveyor.plans.full_job import current_volumes
 from conveyor.sources.tables import read_written
 from conveyor.streaming.runner import counted_batches, run_batches
 
 VOLUME_DDL = "nm_id bigint, vol bigint, version int, loaded_at timestamp"
-LOG_DDL = "bucket int, entry bigint, folder string"
-BUCKETS = 64
+COMPACT_AFTER = 100
 
 
-def bucket_of(nm_id: str) -> Column:
-    """The bucket that holds a product."""
-    return F.pmod(F.xxhash64(nm_id), F.lit(BUCKETS)).cast("int")
+def _generation(spark: SparkSession, path: str) -> int:
+    return read_written(spark, f"{path}/compactions", "generation int").agg(F.max("generation")).first()[0] or 0
 
 
-def bucket_folders(spark: SparkSession, path: str) -> dict[int, tuple[int, str]]:
-    """For each stored bucket its latest log entry: number and folder. A missing log means an empty table."""
-    log = read_written(spark, f"{path}/log", LOG_DDL)
-    latest = log.groupBy("bucket").agg(F.max(F.struct("entry", "folder")).alias("last"))
-    return {r["bucket"]: (r["last"]["entry"], r["last"]["folder"]) for r in latest.collect()}
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """One current row per product. A storage error is raised, not taken for a missing table."""
+    parts = read_written(spark, f"{path}/parts", f"{VOLUME_DDL}, generation int")
+    return current_volumes(parts.where(F.col("generation") >= _generation(spark, path)))
 
 
-def current_table(spark: SparkSession, path: str, buckets: Collection[int] | None = None) -> DataFrame:
-    """The table's rows, or those of some buckets: one current row per product.
+def compact(spark: SparkSession, path: str) -> None:
+    """Write the table's rows as one new generation; older parts are no longer read and may be removed."""
+    generation = _generation(spark, path) + 1
+    current_table(spark, path).write.mode("append").parquet(f"{path}/parts/generation={generation}")
+    spark.createDataFrame([(generation,)], "generation int").coalesce(1).write.mode("append").parquet(f"{path}/compactions")
 
-    A storage error is raised: taking it for a missing table would lose every product stored earlier.
-    """
-    stored = bucket_folders(spark, path)
-    paths = [f"{path}/{folder}/bucket={b}" for b, (_, folder) in stored.items() if buckets is None or b in buckets]
-    if not paths:
-        return spark.createDataFrame([], VOLUME_DDL)
-    return spark.read.schema(VOLUME_DDL).parquet(*paths)
 
-
-def merge_batch(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert `updates` into `current`: one row per nm_id, the newest winning; exact repeats change nothing."""
-    return latest_version(current.unionByName(updates.select(*VOLUME_COLUMNS)), ["nm_id"], VOLUME_ORDER)
-
-
-def start_volume_merge(updates: DataFrame, table_path: str, checkpoint: str,
-                       trigger: dict | None = None, on_written: Callable[[int], None] | None = None) -> StreamingQuery:
-    """Stream dimension rows into the compacted table at `table_path`."""
+def start_volume_merge(updates: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
+                       on_written: Callable[[int], None] | None = None, compact_after: int = COMPACT_AFTER) -> StreamingQuery:
+    """Stream dimension rows into the table at `table_path`; its parts become one every `compact_after` batches."""
     path = table_path.rstrip("/")
 
     def handle(staged: DataFrame, batch_id: int, n: int) -> None:
         spark = staged.sparkSession
-        touched = [r[0] for r in staged.select(bucket_of("nm_id")).distinct().collect()]
-        entry = max((number for number, _ in bucket_folders(spark, path).values()), default=0) + 1
-        folder = f"rows-{uuid.uuid4().hex[:12]}"
-        merged = merge_batch(current_table(spark, path, touched), staged).withColumn("bucket", bucket_of("nm_id"))
-        merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{path}/{folder}")
-        spark.createDataFrame([(b, entry, folder) for b in touched], LOG_DDL).coalesce(1).write.mode("append").parquet(f"{path}/log")
+        current_volumes(staged).write.mode("append").parquet(f"{path}/parts/generation={_generation(spark, path)}")
+        if (batch_id + 1) % compact_after == 0:
+            compact(spark, path)
         if on_written is not None:
             on_written(batch_id)
     return run_batches(updates, counted_batches(handle), checkpoint, trigger)

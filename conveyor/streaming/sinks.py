@@ -14,19 +14,21 @@ class BatchFileSink:
 
     Writing a batch replaces that batch's folder, so a batch replayed after a crash between its write
     and its commit replaces its own earlier output instead of adding to it: each message is held once.
-    Different checkpoint versions should use different paths so their outputs stay apart.
+    Different checkpoint versions should use different paths so their outputs stay apart. With `partition_by`,
+    a batch's folder is divided by these columns, so that readers skip the files they don't need.
     """
 
-    def __init__(self, path: str, columns: Sequence[str] | None = None):
+    def __init__(self, path: str, columns: Sequence[str] | None = None, partition_by: Sequence[str] = ()):
         self.path = path.rstrip("/")
         self.columns = list(columns) if columns is not None else None
+        self.partition_by = list(partition_by)
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={int(batch_id)}"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         out = df.select(*self.columns) if self.columns is not None else df
-        out.write.mode("overwrite").parquet(self.batch_path(batch_id))
+        out.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self.batch_path(batch_id))
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         """Everything written so far, without the batch column; with a `schema`, an empty frame when nothing was written."""

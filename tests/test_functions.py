@@ -146,3 +146,22 @@ def test_a_payload_cut_anywhere_has_no_fields(spark):
     assert (got[len(bad)]["shk_id"], got[len(bad)]["nm_id"]) == (12, 7)
     assert (got[len(bad) + 1]["shk_id"], got[len(bad) + 1]["nm_id"]) == (None, 7)
     assert {r["offset"] for r in bad_message_report(raw).collect()} == set(range(len(bad))) | {len(bad) + 1}
+
+
+def test_repeated_names_and_odd_payloads(spark):
+    # Payloads made up for this test.
+    payloads = {
+        b'{"shk_id":4,"dt":"a","shk_id":"x"}': (None, "a", None, None, "no_shk_id"),
+        b'{"shk_id":"x","dt":"a","shk_id":4}': (4, "a", None, None, None),
+        b'{"shk_id":4,"shk_id":null,"dt":"a"}': (None, "a", None, None, "no_shk_id"),
+        b'{"shk_id":4,"dt":"a","is_stock":true,"is_stock":1,"ext_ids":"b","ext_ids":[1, 2]} tail': (4, "a", None, "[1,2]", None),
+        b'{"shk_id":4,"dt":"a","dt":5,"is_stock":0,"is_stock":true,"nm_id":"y"}': (4, "5", True, None, None),
+        b'{"shk_id":4,"dt":"a","ext_ids":"tab\there"}': (None, None, None, None, "not_object"),
+        b"{'shk_id':4,'dt':'a'}": (None, None, None, None, "not_object"),
+        b'{"nm_id":"y","shk_id":4,"dt":"a"': (None, None, None, None, "not_object"),
+    }
+    raw = spark.createDataFrame([(0, i, p) for i, p in enumerate(payloads)], "partition int, offset long, value binary")
+    decoded = decode_messages(raw, MESSAGE_FIELDS, ["shk_id", "dt", "is_stock", "ext_ids", "nm_id"]).orderBy("offset").collect()
+    assert [tuple(r)[2:6] for r in decoded] == [want[:4] for want in payloads.values()]
+    reasons = {r.offset: r.reason for r in bad_message_report(raw).collect()}
+    assert [reasons.get(i) for i in range(len(payloads))] == [want[4] for want in payloads.values()]

@@ -6,7 +6,8 @@ import pytest
 
 import brute_force as bf
 from conveyor import jobs
-from conveyor.schemas import ENTRY_TAG, STAGING_NAMES
+from conveyor.operators.conform import StagingRangeError
+from conveyor.schemas import ENTRY_TAG, KEPT_FIELDS, STAGING_NAMES
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -100,3 +101,30 @@ def test_latest_volume_idempotent_on_real_table(spark, data_dir):
     from conveyor.plans.full_job import current_volumes
     once = jobs.current_volume_per_product(spark, str(data_dir / "odd"))
     assert _msets(current_volumes(once).collect()) == _msets(once.collect())
+
+
+def test_volumes_of_named_products_match(spark, feed):
+    folder, raw, dim = feed
+    named = {bf.stage(bf.decode(m["value"]))["nm_id"] for m in raw}
+    expected = [(r["nm_id"], r["vol"], r["version"], _utc_naive(r["loaded_at"])) for r in dim if r["nm_id"] in named]
+    got = [(r.nm_id, r.vol, r.version, _utc_naive(r.loaded_at)) for r in jobs.volumes_of_named_products(spark, folder).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_projected_fields_match(spark, feed):
+    folder, raw, _ = feed
+    expected = [(m["partition"], m["offset"], *(bf.field(bf.decode(m["value"]), c) for c in KEPT_FIELDS)) for m in raw]
+    assert sorted(map(tuple, jobs.projected_fields(spark, folder).collect()), key=str) == sorted(expected, key=str)
+
+
+def test_null_misses_match(spark, feed):
+    folder, raw, dim = feed
+    vols = bf.current_volumes(dim)
+    expected = [(r["shk_id"], r["nm_id"], vols.get(r["nm_id"])) for r in (bf.stage(bf.decode(m["value"])) for m in raw)]
+    got = jobs.enrich_backfill_null_misses(spark, folder).select("shk_id", "nm_id", "volume_sm").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+
+
+def test_strict_backfill_names_a_column(spark, feed):
+    with pytest.raises(StagingRangeError, match="column [a-z_]+ is outside"):
+        jobs.enrich_backfill_strict(spark, feed[0])

@@ -10,7 +10,7 @@ from pyspark.sql.utils import StreamingQueryException
 
 from conveyor.sources.topic import KafkaAuth, jaas_config, kafka_options, topic_archive_stream, write_topic_archive
 from conveyor.streaming.jobs import await_end, start_enrich_stream, start_self_lookup_stream, stop_after_write
-from conveyor.streaming.merge import bucket_folders, current_table, start_volume_merge, volume_update_stream
+from conveyor.streaming.merge import current_table, start_volume_merge, volume_update_stream
 from conveyor.streaming.sinks import BatchFileSink
 from conveyor.schemas import ENRICHED_COLUMNS, SELF_LOOKUP_COLUMNS
 
@@ -55,6 +55,11 @@ def test_archive_caps_records_per_file(spark):
     assert sum(r["count"] for r in counts) == 40 and max(r["count"] for r in counts) <= 7
 
 
+def test_a_topic_below_the_cap_is_one_batch(spark, tmp_path):
+    write_topic_archive(_envelopes(spark, _messages(40)).repartition(6), f"{tmp_path}/topic", 40)
+    assert len(list((tmp_path / "topic").glob("*.parquet"))) == 1
+
+
 def test_enrich_stream_restart_holds_each_message_once(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     write_topic_archive(_envelopes(spark, _messages(30)), f"{root}/topic", 8)
@@ -117,31 +122,41 @@ def test_empty_input_writes_nothing(spark):
         spark.read.parquet(f"{root}/out").collect()
 
 
-def _merge(spark, root, name, rows, table):
+def _merge(spark, root, name, rows, table, **options):
     _dim(spark).limit(0).union(spark.createDataFrame(rows, _dim(spark).schema)).coalesce(1).write.parquet(f"{root}/{name}")
-    await_end(start_volume_merge(volume_update_stream(spark, f"{root}/{name}"), table, f"{root}/checkpoint-{name}"))
+    await_end(start_volume_merge(volume_update_stream(spark, f"{root}/{name}"), table, f"{root}/checkpoint-{name}", **options))
 
 
-def test_volume_merge_keeps_newer_rows_under_a_new_checkpoint(spark, tmp_path):
+@pytest.mark.parametrize("compact_after", [1, 100])
+def test_volume_merge_keeps_newer_rows_under_a_new_checkpoint(spark, tmp_path, compact_after):
     table = f"{tmp_path}/table"
     assert current_table(spark, table).count() == 0
-    _merge(spark, tmp_path, "first", [(1, 10, 1, T0), (2, 20, 5, T0)], table)
-    _merge(spark, tmp_path, "second", [(1, 11, 2, T0), (2, 19, 4, T0), (3, None, 1, T0)], table)
+    _merge(spark, tmp_path, "first", [(1, 10, 1, T0), (2, 20, 5, T0)], table, compact_after=compact_after)
+    _merge(spark, tmp_path, "second", [(1, 11, 2, T0), (2, 19, 4, T0), (3, None, 1, T0)], table, compact_after=compact_after)
     assert sorted((r.nm_id, r.vol) for r in current_table(spark, table).collect()) == [(1, 11), (2, 20), (3, None)]
 
 
-def test_a_read_error_fails_the_merge_and_keeps_the_table(spark, tmp_path):
+def test_readers_start_from_the_last_compaction(spark, tmp_path):
+    table = f"{tmp_path}/table"
+    for i in range(3):
+        _merge(spark, tmp_path, f"rows{i}", [(i, i, 1, T0)], table, compact_after=1)
+    for old in (tmp_path / "table" / "parts").glob("generation=[012]/*.parquet"):
+        old.with_name(f".{old.name}.crc").unlink()
+        old.write_bytes(b"made up for the test, not a Parquet file")
+    assert sorted(r.vol for r in current_table(spark, table).collect()) == [0, 1, 2]
+
+
+def test_a_read_error_fails_the_compaction_and_keeps_the_table(spark, tmp_path):
     table = f"{tmp_path}/table"
     _merge(spark, tmp_path, "first", [(1, 10, 1, T0)], table)
-    (_, folder), = bucket_folders(spark, table).values()
-    part, = (tmp_path / "table" / folder).glob("bucket=*/*.parquet")
+    part = next((tmp_path / "table" / "parts").glob("generation=0/*.parquet"))
     good = part.read_bytes()
     part.with_name(f".{part.name}.crc").unlink()
     part.write_bytes(b"made up for the test, not a Parquet file")
     with pytest.raises(StreamingQueryException):
-        _merge(spark, tmp_path, "second", [(1, 11, 2, T0)], table)
+        _merge(spark, tmp_path, "second", [(2, 11, 2, T0)], table, compact_after=1)
     part.write_bytes(good)
-    assert [r.vol for r in current_table(spark, table).collect()] == [10]
+    assert sorted(r.vol for r in current_table(spark, table).collect()) == [10, 11]
 
 
 def test_stream_jobs_of_an_empty_topic_return_no_rows(spark, tmp_path, data_dir):
