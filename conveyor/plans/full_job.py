@@ -99,14 +99,14 @@ def attach_volume(staged: DataFrame, dimension: DataFrame, fill: str = "default"
 
 
 def attach_volume_as_of(staged: DataFrame, dimension: DataFrame, time_col: str = "timestamp",
-                        fill: str = "default") -> DataFrame:
+                        fill: str = "default", arrival: str = "loaded_at") -> DataFrame:
     """Staged rows plus the `volume_sm` that was current at each message's `time_col`.
 
-    Only dimension rows loaded at or before that time count; a message before the product's first load
-    gets the miss value.
+    Only dimension rows whose `arrival` is at or before that time count; a message before the product's first
+    one gets the miss value.
     """
-    intervals = as_of_intervals(dimension.select("nm_id", "vol", "version", "loaded_at"),
-                                ["nm_id"], "loaded_at", VOLUME_ORDER, ["vol"])
+    columns = dict.fromkeys(["nm_id", "vol", "version", "loaded_at", arrival])
+    intervals = as_of_intervals(dimension.select(*columns), ["nm_id"], arrival, VOLUME_ORDER, ["vol"])
     intervals = intervals.withColumnRenamed("vol", "volume_sm")
     return as_of_join(staged, time_col, intervals, ["nm_id"], ["volume_sm"], fill=fill)
 

@@ -1,4 +1,4 @@
-"""Reports on the barcode-creation topic: delays, repeats, gaps and missing volumes; barcode histories; repairs.
+"""Reports on the barcode-creation topic: delays, repeats, gaps, missing volumes and unusual hours; repairs.
 
 The functions over a folder read `shk_create_raw` and `nm_volume_versions`; the others take DataFrames.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conveyor.functions.clean import in_range_or_default
 from conveyor.functions.payload import payload_text
-from conveyor.functions.time import micros_to_ntz, parse_iso_micros
+from conveyor.functions.time import parse_iso_micros
 from conveyor.operators.decode import decode_messages
 from conveyor.operators.lookup import left_any_join, left_join_skew_safe
 from conveyor.plans import full_job
@@ -93,27 +93,28 @@ def offset_gaps(spark: SparkSession, folder: str, block: int = 1_000_000) -> Dat
         "after.offset - before.offset - 1 AS missing", "before.timestamp AS before_time", "after.timestamp AS after_time")
 
 
-def state_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The periods of each barcode: its state, from when until when, and how many messages reported it.
+def office_hours(spark: SparkSession, folder: str, bound: float = 5.0) -> DataFrame:
+    """Each office's messages per hour against what is usual there at that time of day, silent hours included.
 
-    Repeated payloads are left out. Messages count from their event time, or from the broker's time if that
-    can't be read. The messages of one barcode, a few in practice, are put in order by one task.
+    An hour is unusual if it differs from the median of its time of day by more than `bound` times the median
+    difference, or times 1 if that is smaller.
     """
     topic = _topic(spark, folder)
-    decoded = decode_messages(spread(topic), MESSAGE_FIELDS, ["shk_id", "dt", "state_id"], [*PLACE, "timestamp"])
-    messages = decoded.join(repeated_payloads(topic), list(PLACE), "left_anti").select(
-        *PLACE, "timestamp", in_range_or_default("shk_id", 0, None, 0).cast("bigint").alias("shk_id"),
-        F.coalesce("state_id", F.lit("")).alias("state_id"),
-        F.coalesce(parse_iso_micros("dt"), F.unix_micros("timestamp")).alias("time")).where("shk_id <> 0")
-    ordered = Window.partitionBy("shk_id").orderBy("time", "timestamp", *PLACE)
-    opens = F.when(F.lag("state_id").over(ordered) == F.col("state_id"), 0).otherwise(1)
-    periods = (messages.withColumn("opens", opens).withColumn("period", F.sum("opens").over(ordered).cast("int"))
-               .groupBy("shk_id", "period").agg(F.min("state_id").alias("state_id"), F.min("time").alias("start"),
-                                                F.count(F.lit(1)).alias("messages")))
-    shifted = F.col("start") + full_job.EVENT_TIME_SHIFT_HOURS * 3600 * SECOND
-    shown = periods.withColumn("valid_from", micros_to_ntz(shifted - F.pmod(shifted, F.lit(SECOND))))
-    until = F.lead("valid_from").over(Window.partitionBy("shk_id").orderBy("period"))
-    return shown.select("shk_id", "period", "state_id", "valid_from", until.alias("valid_to"), "messages")
+    decoded = decode_messages(spread(topic), MESSAGE_FIELDS, ["office_id"], ["timestamp"])
+    hour = F.floor(F.unix_seconds("timestamp") / 3600)
+    counts = decoded.groupBy(in_range_or_default("office_id", 0, None, 0).cast("bigint").alias("office_id"), hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("messages"))
+    first, last = topic.agg(F.min(hour), F.max(hour)).first()
+    every = counts.select("office_id").distinct().withColumn("hour", F.explode(F.sequence(
+        F.lit(first).cast("bigint"), F.lit(last).cast("bigint"))))
+    full = every.join(counts, ["office_id", "hour"], "left").select(
+        "office_id", "hour", (F.col("hour") % 24).alias("time"), F.coalesce("messages", F.lit(0)).alias("messages"))
+    keys = ["office_id", "time"]
+    off = F.abs(F.col("messages") - F.col("usual"))
+    near = full.join(full.groupBy(*keys).agg(F.median("messages").alias("usual")), keys)
+    both = near.join(near.groupBy(*keys).agg(F.median(off).alias("spread")), keys)
+    return both.select("office_id", F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), "messages", "usual", "spread",
+                       (off > bound * F.greatest("spread", F.lit(1.0))).alias("unusual"))
 
 
 def field_types(topic: DataFrame, declared: Sequence[str]) -> DataFrame:

@@ -11,17 +11,17 @@ import math
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import StreamingQueryException
 
 from conveyor.plans import full_job, simple_job
-from conveyor.schemas import ENRICHED_COLUMNS, ENRICHED_DDL, SELF_LOOKUP_COLUMNS
+from conveyor.schemas import ENRICHED_COLUMNS, ENRICHED_DDL, ENVELOPE_SCHEMA, SELF_LOOKUP_COLUMNS
 from conveyor.sources.tables import dimension_loader, read_table, read_written, table_path
 from conveyor.sources.topic import topic_archive_stream, write_topic_archive
-from conveyor.streaming import live_tables
-from conveyor.streaming.runner import checkpoint_location, counted_batches, run_batches, work_folder
+from conveyor.streaming import held_back, live_tables
+from conveyor.streaming.runner import checkpoint_location, counted_batches, run_batches, stored, work_folder
 from conveyor.streaming.sinks import BatchFileSink, append_by_position
 
 
@@ -340,3 +340,58 @@ def work_session_stream(spark: SparkSession, folder: str, batches: int = 4) -> D
     path = _archive(spark, topic, run.root, _small_cap(topic, batches))
     await_end(live_tables.start_work_sessions(topic_archive_stream(spark, path), table, run.checkpoint()))
     return live_tables.work_sessions(spark, table)
+
+
+# --- messages decided on by what comes before or after them --------------------------------------------
+
+def steps_of(table: DataFrame, time: str, steps: int) -> list[Column]:
+    """Conditions on a time that cut it into `steps` periods, each with about as many of the table's rows."""
+    edges = table.agg(F.percentile_approx(time, [i / steps for i in range(1, steps)])).first()[0] or []
+    edges = sorted(set(edges))
+    after = [F.lit(True), *(F.col(time) > F.lit(e) for e in edges)]
+    until = [*(F.col(time) <= F.lit(e) for e in edges), F.lit(True)]
+    return [a & b for a, b in zip(after, until)]
+
+
+def closing_message(topic: DataFrame, after: str) -> DataFrame:
+    """An envelope without topic or payload, so long after the last message that nothing waits any more."""
+    end = topic.agg(F.max("timestamp").alias("last")).where("last is not null").select((F.col("last") + F.expr(f"INTERVAL {after}")).alias("timestamp"))
+    known = {"timestamp": F.col("timestamp"), "partition": F.lit(-1), "offset": F.lit(-1), "timestampType": F.lit(0)}
+    return end.select(*(known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in ENVELOPE_SCHEMA))
+
+
+def distinct_topic_stream(spark: SparkSession, folder: str, steps: int = 4) -> DataFrame:
+    """Copy the topic without payloads that were sent again, as it arrives in `steps` parts; returns the copy."""
+    run = _FeedRun(spark, folder, "distinct-topic")
+    topic, out = run.topic(), f"{run.root}/messages"
+    parts = [topic.where(period) for period in steps_of(topic, "timestamp", steps)]
+    for part in [*parts, closing_message(topic, "2 HOURS")]:
+        path = _archive(spark, part, run.root, FULL_JOB_BATCH_CAP, mode="append")
+        stream = topic_archive_stream(spark, path, max_files_per_trigger=None)
+        await_end(held_back.start_topic_without_repeats(stream, out, run.checkpoint()))
+    return read_written(spark, out, ENVELOPE_SCHEMA)
+
+
+AWAITED_DDL = f"topic string, partition int, offset bigint, written_at timestamp, {ENRICHED_DDL}"
+
+
+def awaited_volume_stream(topic: DataFrame, volumes: DataFrame, steps: int = 4) -> DataFrame:
+    """The full job with messages that wait for their product's volume, as both tables arrive in `steps` parts.
+
+    `volumes` has the dimension's rows and their `arrived_at`. Returns what the stream wrote.
+    """
+    spark = topic.sparkSession
+    root = work_folder(spark, "awaited-volumes")
+    volumes = stored(volumes, "volume-arrivals")
+    sink = BatchFileSink(f"{root}/output", [*held_back.PLACE, "written_at", *ENRICHED_COLUMNS])
+    given = volumes.select("nm_id", F.col("arrived_at").alias("timestamp"))
+    parts = [(topic.where(period), given.where(period)) for period in steps_of(topic, "timestamp", steps)]
+    end = closing_message(topic, "30 DAYS").select(F.lit(-1).cast("bigint").alias("nm_id"), "timestamp")
+    for messages, given in [*parts, (topic.limit(0), end)]:
+        write_topic_archive(messages, f"{root}/topic", FULL_JOB_BATCH_CAP, mode="append")
+        given.withColumnRenamed("timestamp", "arrived_at").write.mode("append").parquet(f"{root}/volumes")
+        arriving = spark.readStream.schema("nm_id bigint, arrived_at timestamp").parquet(f"{root}/volumes")
+        await_end(held_back.start_awaiting_enrich_stream(
+            topic_archive_stream(spark, f"{root}/topic", max_files_per_trigger=None), arriving, lambda: volumes, sink,
+            checkpoint_location(f"{root}/checkpoints", APP, TOPIC)))
+    return sink.read(spark, AWAITED_DDL)

@@ -32,6 +32,13 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/conveyor/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` written as Parquet to a new work folder and read back, so that what follows doesn't compute it again."""
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def stage_batch(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
     """Persist a batch so it is read once from the source and reused; released when the block ends.

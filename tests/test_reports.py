@@ -2,7 +2,7 @@
 
 import datetime as dt
 from collections import Counter, defaultdict
-from itertools import groupby
+from statistics import median
 
 import pytest
 
@@ -97,21 +97,19 @@ def test_offset_gaps(spark, feed, block):
     assert _rows(reports.offset_gaps(spark, folder, block)) == sorted(want, key=str)
 
 
-def test_state_history(spark, feed):
+def test_office_hours(spark, feed):
     folder, raw = feed
-    repeats, messages = _repeats(raw), defaultdict(list)
-    for m in raw:
-        place = (m["topic"], m["partition"], m["offset"])
-        if place not in repeats and _clean(m, "shk_id"):
-            time = bf.parse_time(bf.field(m["json"], "dt")) or m["timestamp"]
-            messages[_clean(m, "shk_id")].append((time, m["timestamp"], *place, bf.field(m["json"], "state_id") or ""))
-    want = []
-    for barcode, rows in messages.items():
-        runs = [(state, list(run)) for state, run in groupby(sorted(rows), key=lambda r: r[-1])]
-        starts = [(run[0][0] + 3 * HOUR).replace(microsecond=0) for _, run in runs]
-        for i, (state, run) in enumerate(runs):
-            want.append((barcode, i + 1, state, starts[i], starts[i + 1] if i + 1 < len(runs) else None, len(run)))
-    assert _rows(reports.state_history(spark, folder)) == sorted(want, key=str)
+    counts = Counter((_clean(m, "office_id"), m["hour"]) for m in raw)
+    first, last = min(m["hour"] for m in raw), max(m["hour"] for m in raw)
+    hours = [first + i * HOUR for i in range((last - first) // HOUR + 1)]
+    expected = []
+    for office in {office for office, _ in counts}:
+        for time in range(24):
+            same = {h: counts[office, h] for h in hours if h.hour == time}
+            usual = float(median(same.values())) if same else 0
+            spread = float(median(abs(n - usual) for n in same.values())) if same else 0
+            expected += [(office, h, n, usual, spread, abs(n - usual) > 5 * max(spread, 1)) for h, n in same.items()]
+    assert _rows(reports.office_hours(spark, folder)) == sorted(expected, key=str)
 
 
 def test_repair_lists_lost_and_doubled_rows(spark, feed, tmp_path):
