@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -57,37 +58,38 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BASE = 0x9E3779B97F4A7C15 | 1
-_BYTE_CODES = mix64(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_LOWER_CODES = _BYTE_CODES.copy()
-_LOWER_CODES[65:91] = _BYTE_CODES[97:123]
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+# The lowest n bytes of eight.
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
+LONG_RANGE = 256
 
 
-class PrefixHash:
-    """Hashes of any byte ranges of a buffer, from one running sum of a polynomial modulo 2**64.
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z as a-z."""
+    return _LOWER[data]
 
-    Equal byte strings have equal hashes wherever they lie; `lower` reads A-Z as a-z.
-    """
 
-    _powers = np.ones(1, dtype=np.uint64)
-    _inverses = np.ones(1, dtype=np.uint64)
-
-    def __init__(self, data: np.ndarray, lower: bool = False):
-        n = len(data) + 1
-        if len(PrefixHash._powers) < n:
-            for name, base in (("_powers", _BASE), ("_inverses", pow(_BASE, -1, 1 << 64))):
-                steps = np.full(n, base, dtype=np.uint64)
-                steps[0] = 1
-                setattr(PrefixHash, name, np.multiply.accumulate(steps))
-        self.sums = np.zeros(n, dtype=np.uint64)
-        codes = (_LOWER_CODES if lower else _BYTE_CODES)[data]
-        np.cumsum(codes * PrefixHash._powers[: n - 1], out=self.sums[1:])
-
-    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        ranged = (self.sums[ends] - self.sums[starts]) * PrefixHash._inverses[starts]
-        return mix64(ranged + (ends - starts).astype(np.uint64))
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of byte ranges of a buffer; equal byte strings have equal hashes wherever they lie.
+
+    All ranges are mixed eight bytes at a time, and the few very long ones by a digest each.
+    """
+    sizes = ends - starts
+    codes = mix64(sizes.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
+    padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
+    eight = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))
+    left = np.flatnonzero((sizes > 0) & (sizes <= LONG_RANGE))
+    at, size = starts[left], sizes[left]
+    while len(left):
+        codes[left] = mix64(codes[left] ^ (eight[at] & _LOW_BYTES[np.minimum(size, 8)]))
+        more = size > 8
+        left, at, size = left[more], at[more] + 8, size[more] - 8
+    for i in np.flatnonzero(sizes > LONG_RANGE):
+        codes[i] = int.from_bytes(blake2b(data[starts[i]:ends[i]], digest_size=8).digest(), "little")
+    return codes
 
 
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

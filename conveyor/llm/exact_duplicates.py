@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from conveyor.llm.common import SPACE_CHARACTERS, mix64, written
+from conveyor.llm.common import SPACE_CHARACTERS, batch_slices, mix64, written
+from conveyor.operators.lookup import left_join_skew_safe
 
 CHUNK_BITS = 11
 WINDOW = 16
@@ -45,9 +46,9 @@ def recipes(docs: DataFrame) -> DataFrame:
     """doc_id, text_sha256 and recipe: the identifiers of a text's chunks in order, 16 bytes of SHA-256 each."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums, lists = [], []
-            for start in range(0, batch.num_rows, 1024):
-                texts = [normalised(t) for t in batch.column("text").slice(start, 1024).to_pylist()]
+            for rows in batch_slices(batch, "text"):
+                sums, lists = [], []
+                texts = [normalised(t) for t in rows.column("text").to_pylist()]
                 whole = b"".join(texts)
                 cuts, at = chunk_ends(np.frombuffer(whole, dtype=np.uint8)), 0
                 for text in texts:
@@ -56,8 +57,8 @@ def recipes(docs: DataFrame) -> DataFrame:
                     sums.append(hashlib.sha256(text).hexdigest())
                     lists.append(b"".join(hashlib.sha256(text[a:b]).digest()[:16] for a, b in zip(edges, edges[1:])))
                     at += len(text)
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "text_sha256": pa.array(sums, pa.string()),
-                                   "recipe": pa.array(lists, pa.binary())})
+                yield pa.record_batch({"doc_id": rows.column("doc_id"), "text_sha256": pa.array(sums, pa.string()),
+                                       "recipe": pa.array(lists, pa.binary())})
 
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return slim.mapInArrow(cut, "doc_id long, text_sha256 string, recipe binary")
@@ -73,5 +74,5 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """
     listed = written(recipes(docs), "recipes")
     groups = listed.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return listed.join(groups, "recipe").select(
+    return left_join_skew_safe(listed, groups, ["recipe"]).select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")

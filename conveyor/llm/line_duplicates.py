@@ -12,7 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from conveyor.llm.common import PrefixHash, batch_slices, text_buffer, word_ranges, written
+from conveyor.llm.common import batch_slices, range_hashes, text_buffer, word_ranges, written
+from conveyor.operators.lookup import left_join_skew_safe
 
 # Sentences at the edges of a shared passage often differ, so a passage of 50 words may share few whole ones.
 LEAST_WORDS = 15
@@ -36,7 +37,7 @@ def lines_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     closing = np.flatnonzero(last)
     opening = np.concatenate([[0], closing[:-1] + 1])[: len(closing)]
     begin, end = starts[opening], ends[closing]
-    return begin, end, closing - opening + 1, PrefixHash(data).of(begin, end), np.searchsorted(begin, bounds)
+    return begin, end, closing - opening + 1, range_hashes(data, begin, end), np.searchsorted(begin, bounds)
 
 
 def aligned_blocks(earlier: list[int], later: list[int]) -> list[tuple[int, int]]:
@@ -102,7 +103,7 @@ def short_runs(lines: np.ndarray, sizes: np.ndarray, firsts: np.ndarray, least_w
     text, start, end = np.concatenate([text, text[new]]), np.concatenate([at, back[new]]), np.concatenate([onward, at[new] + 1])
     inside = (start >= firsts[text]) & (end <= firsts[text + 1])
     start, end = start[inside], end[inside]
-    return start, end, PrefixHash(np.ascontiguousarray(lines).view(np.uint8)).of(start * 8, end * 8)
+    return start, end, range_hashes(np.ascontiguousarray(lines).view(np.uint8), start * 8, end * 8)
 
 
 def repeated_in(earlier: list[int], earlier_sizes: list[int], later: list[int], sizes: list[int], least_words: int) -> list[int]:
@@ -153,7 +154,7 @@ def overlapping_pairs(lines: DataFrame) -> DataFrame:
     """
     each = lines.select("doc_id", F.explode("runs").alias("run"))
     firsts = each.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last")).filter("earlier < last")
-    return (each.join(firsts.drop("last"), "run").filter("earlier < doc_id")
+    return (left_join_skew_safe(each, firsts.drop("last"), ["run"]).filter("earlier < doc_id")
             .select("earlier", F.col("doc_id").alias("later")).distinct())
 
 

@@ -123,7 +123,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats: int
     buckets = (slim.groupBy("pattern", "bucket").agg(F.sum("size").alias("n"))
                .select("pattern", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
     placed = (slim.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-              .join(buckets, ["pattern", "bucket"]).join(F.broadcast(plan), "pattern"))
+              .join(buckets, ["pattern", "bucket"]).join(plan, "pattern"))
     more = F.least(F.col("size"), F.greatest(F.lit(0), F.col("rest") - F.col("before") - F.col("inside")))
     source = F.col("pattern") if docs.schema[sources].dataType.typeName() == "array" else F.get("pattern", F.lit(0))
     return placed.select("doc_id", source.alias("source"), "size", "source_size", "target",

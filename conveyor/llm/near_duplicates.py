@@ -11,8 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from conveyor.llm.common import PrefixHash, batch_slices, mix64, text_buffer, word_ranges, written
+from conveyor.llm.common import batch_slices, lower_ascii, mix64, range_hashes, text_buffer, word_ranges, written
 from conveyor.llm.components import connected_components
+from conveyor.operators.lookup import left_join_skew_safe
 
 BINS = 252
 BANDS = 36
@@ -35,7 +36,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """
     data, bounds = text_buffer(texts)
     starts, ends = word_ranges(data, bounds)
-    codes = PrefixHash(data, lower=True).of(starts, ends)
+    codes = range_hashes(lower_ascii(data), starts, ends)
     firsts = np.searchsorted(starts, bounds)
     text = np.repeat(np.arange(len(texts)), np.diff(firsts))
     at, last = np.arange(len(codes)), firsts[text + 1]
@@ -209,9 +210,9 @@ def near_duplicates(docs: DataFrame, like: Likeness = Likeness(), block: int = B
     found = written(sketch_table(docs, like), "sketches")
     key = ["set_a", "set_b", "n_shingles"]
     firsts = found.filter("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("node"))
-    owned = written(found.drop("bands").join(firsts, key, "left").select(
+    owned = written(left_join_skew_safe(found.drop("bands"), firsts, key).select(
         "doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node")), "representatives")
-    buckets = (found.filter("n_shingles > 0").join(firsts, key).filter("doc_id = node")
+    buckets = (left_join_skew_safe(found, firsts, key).filter("doc_id = node")
                .select("node", F.explode("bands").alias("bucket")))
     hubs = buckets.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last")
     loose = buckets.join(hubs, "bucket").filter("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()

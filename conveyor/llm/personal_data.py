@@ -36,11 +36,16 @@ DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
 _ONE = "(?a:" + "|".join(DIGIT_WORDS) + ")"
 DISGUISE = re.compile(
     rf"(?P<digits>\b{_ONE}(?:[ -]{_ONE})*\b)"
-    r"|(?P<at>\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?|(?<=[a-z0-9]) at (?=[a-z0-9-]+(?: dot |\s?[\[({<]\s?(?:dot|\.)|\.[a-z])))"
+    r"|(?P<at>\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?|(?<=[a-z0-9]) at (?=[a-z0-9-]+(?: dot |\s?[\[({<]\s?(?:dot|\.))))"
+    r"|(?P<plain_at>(?<=[a-z0-9]) at (?=[a-z0-9-]+\.[a-z]))"
     r"|(?P<dot>\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?|(?<=[a-z0-9]) dot (?=[a-z0-9]))"
     r"|(?P<hidden>[­​-‍⁠﻿]+)", re.IGNORECASE)
 
 
+# Before ` at ` and a plain domain, only a name like jo.doe or jo7 is taken for a mailbox, not a word of a sentence.
+MAILBOX = re.compile(r"[A-Za-z][A-Za-z%+]*[._0-9-][A-Za-z0-9._%+-]*\Z")
+
+
 def emails(text: str) -> Iterator[Span]:
     end = 0
     at = text.find("@")
@@ -101,7 +106,9 @@ def undisguised(text: str) -> tuple[str, list[int], list[int], list[Span]]:
     out, there, here, size, last = [], [0], [0], 0, 0
     for found in DISGUISE.finditer(plain):
         kind = found.lastgroup
-        new = {"at": "@", "dot": ".", "hidden": ""}.get(kind)
+        if kind == "plain_at" and not MAILBOX.search("".join(out[-8:]) + plain[last:found.start()]):
+            continue
+        new = {"at": "@", "plain_at": "@", "dot": ".", "hidden": ""}.get(kind)
         if new is None:
             new = "".join(DIGIT_WORDS[w] for w in re.split("[ -]", found[0].lower()))
         start, end = found.span()
@@ -138,11 +145,11 @@ def disguised_identifiers(text: str) -> list[tuple[int, int, str]]:
 
 
 def find_identifiers(text: str | None) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
-    """Plain identifiers, and these with the disguised ones that overlap none of their kind; both in order."""
+    """Plain identifiers, and these with the disguised ones that none of their kind covers; both in order."""
     text = text or ""
     order = lambda span: (span[0], KINDS.index(span[2]), span[1])
     base = sorted(identifiers(text), key=order)
-    more = [s for s in disguised_identifiers(text) if not any(s[2] == k and a < s[1] and s[0] < b for a, b, k in base)]
+    more = [s for s in disguised_identifiers(text) if not any(s[2] == k and a <= s[0] and s[1] <= b for a, b, k in base)]
     return base, sorted(base + more, key=order)
 
 

@@ -51,7 +51,7 @@ def write_shards(docs: DataFrame, shards: int = 40, folder: str | None = None, s
     shuffled = slim.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(
         shuffle, "doc_id long, text string, bucket long, place long")
     # Shard s holds the places from ceil(s * n / shards) up to the next shard's first.
-    placed = (shuffled.join(F.broadcast(firsts), "bucket")
+    placed = (shuffled.join(firsts, "bucket")
               .select("doc_id", "text", (F.col("first") + F.col("place")).alias("at"))
               .withColumn("shard", F.expr(f"cast(at * {shards} div {max(n, 1)} as int)"))
               .withColumn("slot", F.expr(f"at - (cast(shard as long) * {n} + {shards - 1}) div {shards}")))

@@ -109,7 +109,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None
     totals = index.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    return index.join(F.broadcast(starts), "part").select(
+    return index.join(starts, "part").select(
         "doc_id", "file", "at", "n_tokens", (F.col("before") + F.col("at")).alias("start"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from conveyor.llm import (exact_duplicates, line_duplicates, mixing, near_duplicates, packing, personal_data,
                           quality_rules, sharding, token_counts, token_files)
+from conveyor.llm.common import range_hashes
 from conveyor.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -308,6 +309,9 @@ def test_plain_identifiers_match_their_patterns(docs, rows, empty):
     ("mail jо@exаmple.com today", "email", "jо@exаmple.com"),
     ("call +1 five five five 010 0123 4", "phone", "+1 five five five 010 0123 4"),
     ("jo​hn@exam​ple.com", "email", "jo​hn@exam​ple.com"),
+    ("ask jane [dot] doe@example.com", "email", "jane [dot] doe@example.com"),
+    ("host 10.0.0.1７ is up", "ip", "10.0.0.1７"),
+    ("ask jo dot doe at example.com", "email", "jo dot doe at example.com"),
 ])
 def test_disguised_identifiers_map_to_the_source(text, kind, source):
     _, every = personal_data.find_identifiers(text)
@@ -317,6 +321,8 @@ def test_disguised_identifiers_map_to_the_source(text, kind, source):
 def test_plain_prose_has_no_disguised_identifiers():
     assert personal_data.find_identifiers("Meet me at noon. One two three dot dot. We were at home at 5 [at best].")[1] == []
     assert personal_data.find_identifiers("The \u017feven f\u0130ve men.")[1] == []
+    for text in ("Visit us at www.example.com today", "They stayed at home.Then they left", "We met 7 at home.then 8"):
+        assert personal_data.find_identifiers(text)[1] == []
 
 
 def test_repeated_passages_stay_in_one_document(spark, docs, empty):
@@ -380,3 +386,34 @@ def test_pipeline_stages_keep_the_columns(spark, data_dir):
         assert out.columns == docs.columns and out.dtypes == docs.dtypes and 0 < out.count()
     packed = corpus_pipeline.run(spark, folder)
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).filter("n > 2048").count() == 0
+
+
+def test_different_long_words_stay_apart(spark):
+    # Made-up words that differ in every letter, by a pattern that makes sums of powers equal.
+    pattern = [bin(i).count("1") % 2 for i in range(1024)]
+    one, other = ("".join("ab"[x ^ turn] for x in pattern) for turn in (0, 1))
+    rest = " ".join(f"word{i}" for i in range(40))
+    texts = spark.createDataFrame([(1, f"{one} {rest}."), (2, f"{other} {rest}.")], "doc_id long, text string")
+    same = near_duplicates.near_duplicates(texts, near_duplicates.Likeness(words=1, percent=96))
+    assert [r.kept for r in same.collect()] == [True, True]
+    assert [r.removed_words for r in line_duplicates.drop_repeated_lines(texts).collect()] == [0, 0]
+
+
+def test_range_hashes_tell_ranges_apart():
+    draw = np.random.default_rng(4)
+    data = draw.integers(97, 99, 5000).astype(np.uint8)
+    starts = draw.integers(0, 4000, 20_000)
+    ends = starts + np.where(draw.random(20_000) < 0.1, draw.integers(0, 900, 20_000), draw.integers(0, 20, 20_000))
+    known = {}
+    for code, a, b in zip(range_hashes(data, starts, ends).tolist(), starts, ends):
+        assert known.setdefault(code, bytes(data[a:b])) == bytes(data[a:b])
+    assert len(known) == len(set(known.values()))
+
+
+def test_stop_words_are_asked_for_in_known_languages_only(spark):
+    # Made-up texts without a stop word, and one whose stop words have capitals.
+    words = " ".join(f"sana{i}" for i in range(30))
+    rows = [(1, words, "fi"), (2, words, "en"), (3, words, None), (4, words + " THE OF", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert by_id(quality_rules.apply_quality_rules(docs), "kept") == {1: (True,), 2: (False,), 3: (True,), 4: (True,)}
+    assert by_id(quality_rules.apply_quality_rules(docs.drop("lang")), "kept")[1] == (False,)
