@@ -49,43 +49,42 @@ def start_topic_without_repeats(messages: DataFrame, path: str, checkpoint: str,
 # --- awaited volumes --------------------------------------------------------------------------------------
 
 WAIT_SECONDS = 86_400
-# A product's messages wait in this many groups, so that a product with very many is no single task.
-GROUPS = 16
+# Products are dealt to BUCKETS, each with a state of its own; more products want more buckets. The messages of a
+# bucket are dealt to PARTS, each of which knows the bucket's volumes, so that a hot product is no single task.
+BUCKETS, PARTS = 32, 4
 RELEASED = "topic string, partition int, offset long, value binary, written_at timestamp"
-WAITING = "first_volume long, waiting array<struct<topic:string,partition:int,offset:long,value:binary,arrived:long>>"
+WAITING = ("products array<long>, volumes array<long>, "
+           "waiting array<struct<nm_id:long,topic:string,partition:int,offset:long,value:binary,arrived:long>>")
+MESSAGE = ["nm_id", *PLACE, "value", "arrived"]
 
 
 def released(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, wait: int) -> Iterator[pd.DataFrame]:
-    """The messages of one product that need not wait any longer, with the time at which they may go.
+    """The messages of some products that need not wait any longer, with the time at which they may go.
 
     A message goes when it arrives if a volume of its product has arrived by then, otherwise with the first
-    volume, or `wait` microseconds after its arrival.
+    volume, or `wait` microseconds after its arrival. The state has each product's first volume and the messages
+    that still wait.
     """
-    first, waiting = state.get if state.exists else (None, [])
-    waiting = [tuple(w) for w in waiting]
+    products, volumes, waiting = state.get if state.exists else ([], [], [])
+    known = [pd.Series(volumes, index=products, dtype="int64")]
+    held = [pd.DataFrame([tuple(w) for w in waiting], columns=MESSAGE)] if waiting else []
     for batch in [] if state.hasTimedOut else batches:
-        volumes = batch.loc[batch["is_volume"], "arrived"]
-        first = min([*([] if first is None else [first]), *volumes.tolist()], default=None)
-        waiting += batch.loc[~batch["is_volume"], [*PLACE, "value", "arrived"]].itertuples(index=False, name=None)
-    passed = state.getCurrentWatermarkMs() * 1000
-    go, stay = [], []
-    for *message, arrived in waiting:
-        if first is not None:
-            go.append((*message, max(arrived, min(first, arrived + wait))))
-        elif arrived + wait < passed:
-            go.append((*message, arrived + wait))
-        else:
-            stay.append((*message, int(arrived)))
-    if stay or first is not None:
-        state.update((first, stay))
-        if stay:
-            state.setTimeoutTimestamp(max(min(s[-1] for s in stay) + wait, passed) // 1000 + 2)
-    elif state.exists:
-        state.remove()
-    if go:
-        frame = pd.DataFrame(go, columns=[*PLACE, "value", "written_at"])
-        frame["written_at"] = pd.to_datetime(frame["written_at"], unit="us", utc=True)
-        yield frame
+        given = batch[batch["is_volume"]]
+        known.append(given.groupby("nm_id")["arrived"].min())
+        held.append(batch.loc[~batch["is_volume"], MESSAGE])
+    first = pd.concat(known).groupby(level=0).min()
+    messages = pd.concat(held) if held else pd.DataFrame(columns=MESSAGE)
+    arrived, passed = messages["arrived"].astype("int64"), state.getCurrentWatermarkMs() * 1000
+    latest = arrived + wait
+    volume = messages["nm_id"].map(first)
+    goes = volume.notna() | (latest < passed)
+    written = volume.fillna(latest).astype("int64").clip(lower=arrived, upper=latest)
+    stay = messages[~goes]
+    state.update((first.index.tolist(), first.tolist(), list(stay.itertuples(index=False, name=None))))
+    if len(stay):
+        state.setTimeoutTimestamp(int(max(latest[~goes].min(), passed) // 1000 + 2))
+    if goes.any():
+        yield messages.loc[goes, [*PLACE, "value"]].assign(written_at=pd.to_datetime(written[goes], unit="us", utc=True))
 
 
 def awaited(messages: DataFrame, volumes: DataFrame, wait_seconds: int = WAIT_SECONDS, delay: str = DELAY) -> DataFrame:
@@ -95,15 +94,16 @@ def awaited(messages: DataFrame, volumes: DataFrame, wait_seconds: int = WAIT_SE
     """
     payload = decode_messages(messages, MESSAGE_FIELDS, ["nm_id"], [*PLACE, "value", "timestamp"])
     asked = payload.select(
-        in_range_or_default("nm_id", 0, None, 0).cast("bigint").alias("nm_id"), F.pmod(F.xxhash64(*PLACE), F.lit(GROUPS)).alias("part"),
+        in_range_or_default("nm_id", 0, None, 0).cast("bigint").alias("nm_id"), F.pmod(F.xxhash64(*PLACE), F.lit(PARTS)).alias("part"),
         F.col("timestamp").alias("time"), F.lit(False).alias("is_volume"), *PLACE, "value")
     given = volumes.select(
-        "nm_id", F.explode(F.array(*(F.lit(i).cast("long") for i in range(GROUPS)))).alias("part"), F.col("arrived_at").alias("time"),
+        "nm_id", F.explode(F.array(*(F.lit(i).cast("long") for i in range(PARTS)))).alias("part"), F.col("arrived_at").alias("time"),
         F.lit(True).alias("is_volume"), F.lit(None).cast("string").alias("topic"), F.lit(0).alias("partition"),
         F.lit(0).cast("long").alias("offset"), F.lit(None).cast("binary").alias("value"))
-    both = asked.unionByName(given).withWatermark("time", delay).withColumn("arrived", F.unix_micros("time"))
+    both = asked.unionByName(given).withWatermark("time", delay).withColumns({
+        "arrived": F.unix_micros("time"), "bucket": F.pmod(F.xxhash64("nm_id"), F.lit(BUCKETS))})
     wait = wait_seconds * 1_000_000
-    return both.groupBy("nm_id", "part").applyInPandasWithState(
+    return both.groupBy("bucket", "part").applyInPandasWithState(
         lambda key, batches, state: released(key, batches, state, wait), RELEASED, WAITING, "append", GroupStateTimeout.EventTimeTimeout)
 
 
