@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 
@@ -17,6 +18,9 @@ SPACE_AFTER_SPACE = (r"[\x{0009}-\x{000d}\x{001c}-\x{0020}\x{0085}\x{00a0}\x{168
                      r"\x{2028}-\x{202f}\x{205f}-\x{206f}\x{3000}\x{feff}] ")
 CACHE_ENTRIES = 750_000
 ENCODE_AT_ONCE = 4096
+JOINED = 256
+BYTE_LEVEL_SPACE = "\u0120"  # how byte-level vocabularies write a space
+SENTENCE_SIGNS = tuple(".,;:!?")
 
 
 class PieceCache:
@@ -37,10 +41,13 @@ class PieceCache:
         if missing:
             if len(self.newer) + len(missing) > self.limit // 2:
                 self.newer, self.older = {}, self.newer
-            kept = [self.older.get(pieces[i]) for i in missing]
-            made = iter(self.encode([pieces[i] for i, x in zip(missing, kept) if x is None]))
+            asked = [pieces[i] for i in missing]
+            kept = list(map(self.older.get, asked))
+            made = iter(self.encode([p for p, x in zip(asked, kept) if x is None]))
+            kept = [next(made) if x is None else x for x in kept]
+            self.newer.update(zip(asked, kept))
             for i, x in zip(missing, kept):
-                self.newer[pieces[i]] = found[i] = next(made) if x is None else x
+                found[i] = x
         return found
 
 
@@ -48,7 +55,7 @@ def distinct_pieces(split: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]
     """For split texts: where each text's pieces start, the number of each piece, and the distinct pieces."""
     coded = split.flatten().dictionary_encode()
     offsets = np.concatenate([[0], np.cumsum(np.asarray(pc.list_value_length(split)), dtype=np.int64)])
-    return offsets, np.asarray(coded.indices, dtype=np.int64), coded.dictionary.to_pylist()
+    return offsets, np.asarray(coded.indices, dtype=np.int64), coded.dictionary.to_numpy(zero_copy_only=False).tolist()
 
 
 def gather(parts: list[bytes], which: np.ndarray, width: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -87,16 +94,49 @@ class TextEncoder:
             steps[0].get("type") == "Split" and steps[0]["behavior"] == "Removed" and steps[0]["invert"]
             and steps[0]["pattern"].get("Regex", "").endswith(r"[^\s\p{L}\p{N}]+"))
         self.width = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-        self.plain = PieceCache(self._encode)
-        self.spaced = PieceCache(lambda pieces: self._encode([" " + p for p in pieces]))
-
-    def _encode(self, texts: Sequence[str]) -> list[bytes]:
+        # Tokens that show where a piece ends: the last ones of words, or those with a space, which open the next piece.
+        vocabulary, self.marks = self.tokenizer.get_vocab(), np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        suffix = spec["model"].get("end_of_word_suffix") or "\n"
+        self.marks[[i for token, i in vocabulary.items()
+                    if (token.endswith(suffix) if self.drops_space else token[0] == BYTE_LEVEL_SPACE)]] = True
+        self.plain = PieceCache(self._encode_pieces if self.drops_space else self._encode)
+        self.spaced = PieceCache(self._encode_pieces)
+
+    def _encode(self, texts: Sequence[str], at_once: int = ENCODE_AT_ONCE) -> list[bytes]:
         made: list[bytes] = []
-        for at in range(0, len(texts), ENCODE_AT_ONCE):  # the library's results are large: hold few at a time
-            found = self.tokenizer.encode_batch_fast(texts[at: at + ENCODE_AT_ONCE], add_special_tokens=False)
-            made.extend(np.array(x.ids, dtype=self.width).tobytes() for x in found)
+        for at in range(0, len(texts), at_once):  # the library's results are large: hold few at a time
+            found = self.tokenizer.encode_batch_fast(texts[at: at + at_once], add_special_tokens=False)
+            made.extend([array(self.width.char, x.ids).tobytes() for x in found])
         return made
 
+    def _marks_in(self, piece: str) -> int:
+        """How many marked tokens a piece has at least, or 0 if it can't be joined to others."""
+        if self.keeps_space:
+            return int(piece.strip() == piece != "")
+        return 1 if piece.isalpha() else 2 if piece[-1:] in SENTENCE_SIGNS and piece[:-1].isalpha() else 0
+
+    def _encode_pieces(self, pieces: Sequence[str]) -> list[bytes]:
+        """The ids of each piece, with the space before it where the tokenizer keeps spaces.
+
+        A call of the library costs more than a short piece, so many pieces are joined to one text, and marked
+        tokens show where each one ends. If a text has more marks than its pieces need, they are encoded one by one.
+        """
+        made: dict[str, bytes] = {}
+        lead, size = " " * self.keeps_space, self.width.itemsize
+        marks = list(map(self._marks_in, pieces))
+        whole, marks = [p for p, n in zip(pieces, marks) if n], np.array([n for n in marks if n], dtype=np.int64)
+        texts = [lead + " ".join(whole[at: at + JOINED]) for at in range(0, len(whole), JOINED)]
+        for at, raw in zip(range(0, len(whole), JOINED), self._encode(texts, ENCODE_AT_ONCE // JOINED)):
+            marked = self.marks[np.frombuffer(raw, dtype=self.width)]
+            ends = np.flatnonzero(np.append(marked[1:], True) if self.keeps_space else marked) + 1
+            last = np.cumsum(marks[at: at + JOINED])
+            if len(ends) == last[-1]:
+                ends = (ends[last - 1] * size).tolist()
+                made.update(zip(whole[at: at + JOINED], [raw[a:b] for a, b in zip([0, *ends], ends)]))
+        single = [p for p in pieces if p not in made]
+        made.update(zip(single, self._encode([lead + p for p in single])))
+        return [made[p] for p in pieces]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start (one more entry for the end).
 

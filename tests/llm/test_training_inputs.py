@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 
 import numpy as np
@@ -10,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conveyor.llm import fill_middle, hard_negatives, word_pieces
-from conveyor.llm.tokens import PieceCache
+from conveyor.llm.token_counts import default_model
+from conveyor.llm.tokens import PieceCache, TextEncoder
 
 ODD_TEXTS = [None, "", " ", "  ", "a", "a ", " a", "a  b", "a\n", "\n", "\n\na", "x\r\ny", "a▁b▁", "▁", "é ́ 漢字 😀 \n é",
              "\x00 nul", "<s> </s> <unk> hi", "text with <M> inside\nand more", "<S", "P>\n<", "word " * 30_000, "line\n" * 30_000,
@@ -151,3 +153,16 @@ def test_bounds_hold_and_leave_out_pairs():
     bar, top = np.full(320, 150_000), np.full(320, 240_000)
     left = hard_negatives.within(v, v, np.ones((320, 320), bool), bar, top)
     assert left[(exact >= 150_000) & (exact <= 240_000)].all() and left.mean() < 0.5
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_joined_pieces_have_the_ids_of_whole_texts(name):
+    parts = ["a", "Be", "é", "é", "İ", "|", "'s", "7", "word.", "The", "wait!?", "<|endoftext|>", "</w>", "Ġ", "日本",
+             "​", "\x85", " ", "  ", "\n", "\t"]
+    choice = random.Random(5)
+    texts = ["".join(choice.choice(parts) + choice.choice(["", " "]) for _ in range(choice.randrange(30))) for _ in range(2000)]
+    texts += [None, "", " ", "\n", "x" * 50_000, "plain words " * 5_000]
+    encoder = TextEncoder(default_model(name))
+    ids, starts = encoder.encode(pa.array(texts))
+    for text, a, b in zip(texts, starts, starts[1:]):
+        assert ids[a:b].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
