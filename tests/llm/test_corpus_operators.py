@@ -87,7 +87,10 @@ def test_exact_duplicates(docs, rows, empty):
         groups[t].append(i)
     expected = {i: (min(groups[t]), len(groups[t]), i == min(groups[t]), hashlib.sha256(t.encode()).hexdigest())
                 for i, t in texts.items()}
-    assert by_id(exact_duplicates.exact_duplicates(docs), "keep_id", "group_size", "kept", "text_sha256") == expected
+    columns = ["keep_id", "group_size", "kept", "text_sha256"]
+    assert by_id(exact_duplicates.exact_duplicates(docs), *columns) == expected
+    # With names of three bits, most chunks share theirs with others.
+    assert by_id(exact_duplicates.exact_duplicates(docs, name_bits=3), *columns) == expected
     assert exact_duplicates.exact_duplicates(empty).count() == 0
 
 
