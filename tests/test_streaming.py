@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
+from conveyor.jobs import self_lookup_backfill
 from conveyor.sources.topic import KafkaAuth, jaas_config, kafka_options, topic_archive_stream, write_topic_archive
-from conveyor.streaming.jobs import await_end, start_enrich_stream, start_self_lookup_stream, stop_after_write
+from conveyor.streaming.jobs import (await_end, self_lookup_stream_restart, start_enrich_stream, start_self_lookup_stream,
+                                     stop_after_write, topic_replay)
 from conveyor.streaming.merge import current_table, start_volume_merge, volume_update_stream
 from conveyor.streaming.sinks import BatchFileSink
 from conveyor.schemas import ENRICHED_COLUMNS, SELF_LOOKUP_COLUMNS
@@ -168,3 +170,26 @@ def test_stream_jobs_of_an_empty_topic_return_no_rows(spark, tmp_path, data_dir)
     spark.read.parquet(f"{source}/nm_volume_versions.parquet").write.parquet(f"{tmp_path}/nm_volume_versions.parquet")
     for job in (jobs.enrich_stream, jobs.enrich_stream_restart, jobs.self_lookup_stream_restart):
         assert job(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_topic_replay_delivers_every_envelope_unchanged(spark, data_dir, folder):
+    columns = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+    source = spark.read.parquet(str(data_dir / folder / "shk_create_raw.parquet")).select(*columns)
+    got = topic_replay(spark, str(data_dir / folder), cap=200).select(*columns)
+    assert got.count() == source.count()
+    assert got.exceptAll(source).isEmpty()
+
+
+def test_restarted_self_lookup_holds_each_message_once(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    whole = sorted(map(tuple, self_lookup_backfill(spark, folder).collect()))
+    assert sorted(map(tuple, self_lookup_stream_restart(spark, folder).select(*SELF_LOOKUP_COLUMNS[:2]).collect())) == [
+        row[:2] for row in whole]
+    # In small batches a message finds one of its own batch: any that shares its barcode id.
+    sizes = {}
+    for shk_id, chrt_id, *_ in whole:
+        sizes.setdefault(shk_id, set()).add(chrt_id)
+    small = list(map(tuple, self_lookup_stream_restart(spark, folder, cap=100, stop_after=1).collect()))
+    assert sorted(row[:2] for row in small) == [row[:2] for row in whole]
+    assert all(row[2] == row[0] and row[3] in sizes[row[0]] for row in small)
