@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from conveyor.operators.lookup import (as_of_intervals, as_of_join, latest_version, left_any_join,
-                                       left_join_skew_safe, self_any_join)
+                                       left_join_skew_safe, self_any_join, self_any_window)
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -84,6 +84,13 @@ def test_self_any_join_first_by_order(spark, either_join):
     assert got == [(0, 1, 11), (1, 1, 11), (2, 2, 20), (5, 0, 7), (6, 0, 7)]
 
 
+def test_one_pass_gives_what_the_join_gives(spark):
+    rows = [(5, 1, 0, 1), (5, 2, 0, 0), (5, None, 1, 0), (7, 9, 1, 1), (None, 3, 0, 2)]
+    df = spark.createDataFrame(rows, "shk_id long, chrt_id long, partition int, offset long")
+    out = self_any_window(df, "shk_id", ["shk_id", "chrt_id"], ["partition", "offset"]).collect()
+    assert {(r.shk_id, r.chrt_id, r.chrt_id_new) for r in out} == {(5, 1, 2), (5, 2, 2), (5, None, 2), (7, 9, 9), (None, 3, 3)}
+
+
 def test_as_of_join_uses_rows_loaded_before(spark, either_join):
     h = dt.timedelta(hours=1)
     dim = _dim(spark, [(1, 5, 1, T0), (1, 50, 2, T0 + 5 * h), (1, 40, 1, T0 + 7 * h),
