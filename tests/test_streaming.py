@@ -10,8 +10,8 @@ from pyspark.sql.utils import StreamingQueryException
 
 from conveyor.jobs import self_lookup_backfill
 from conveyor.sources.topic import KafkaAuth, jaas_config, kafka_options, topic_archive_stream, write_topic_archive
-from conveyor.streaming.jobs import (await_end, self_lookup_stream_restart, start_enrich_stream, start_self_lookup_stream,
-                                     stop_after_write, topic_replay)
+from conveyor.streaming.jobs import (await_end, self_lookup_stream_restart, start_enrich_stream,
+                                     start_self_lookup_stream, stop_after_write, topic_replay)
 from conveyor.streaming.merge import current_table, start_volume_merge, volume_update_stream
 from conveyor.streaming.sinks import BatchFileSink
 from conveyor.schemas import ENRICHED_COLUMNS, SELF_LOOKUP_COLUMNS
@@ -62,6 +62,11 @@ def test_a_topic_below_the_cap_is_one_batch(spark, tmp_path):
     assert len(list((tmp_path / "topic").glob("*.parquet"))) == 1
 
 
+def test_archive_fills_its_files(spark, tmp_path):
+    write_topic_archive(_envelopes(spark, _messages(600)), f"{tmp_path}/topic", 20)
+    assert len(list((tmp_path / "topic").glob("*.parquet"))) == 30
+
+
 def test_enrich_stream_restart_holds_each_message_once(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     write_topic_archive(_envelopes(spark, _messages(30)), f"{root}/topic", 8)
