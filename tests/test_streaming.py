@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
 from conveyor.jobs import self_lookup_backfill
+from conveyor.sources import topic
 from conveyor.sources.topic import KafkaAuth, jaas_config, kafka_options, topic_archive_stream, write_topic_archive
-from conveyor.streaming.jobs import (await_end, self_lookup_stream_restart, start_enrich_stream,
+from conveyor.streaming.jobs import (await_end, message_counts_per_batch, self_lookup_stream_restart, start_enrich_stream,
                                      start_self_lookup_stream, stop_after_write, topic_replay)
 from conveyor.streaming.merge import current_table, start_volume_merge, volume_update_stream
 from conveyor.streaming.sinks import BatchFileSink
@@ -67,6 +68,15 @@ def test_archive_fills_its_files(spark, tmp_path):
     assert len(list((tmp_path / "topic").glob("*.parquet"))) == 30
 
 
+def test_a_large_batch_is_read_from_several_files(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(topic, "FILE_MESSAGES", 50)
+    folder = str(data_dir / "sf0.001")
+    total = spark.read.parquet(f"{folder}/shk_create_raw.parquet").count()
+    assert topic.files_per_batch(200) == 4
+    counts = [r.messages for r in message_counts_per_batch(spark, folder, cap=200).collect()]
+    assert sum(counts) == total and max(counts) == 200 and len(counts) == -(-total // 200)
+
+
 def test_enrich_stream_restart_holds_each_message_once(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     write_topic_archive(_envelopes(spark, _messages(30)), f"{root}/topic", 8)
