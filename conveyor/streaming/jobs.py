@@ -19,7 +19,7 @@ from pyspark.sql.utils import StreamingQueryException
 from conveyor.plans import full_job, simple_job
 from conveyor.schemas import ENRICHED_COLUMNS, ENRICHED_DDL, ENVELOPE_SCHEMA, SELF_LOOKUP_COLUMNS
 from conveyor.sources.tables import dimension_loader, read_table, read_written, table_path
-from conveyor.sources.topic import files_per_batch, topic_archive_stream, write_topic_archive
+from conveyor.sources.topic import FILE_MESSAGES, files_per_batch, topic_archive_stream, write_topic_archive
 from conveyor.streaming import held_back, live_tables
 from conveyor.streaming.runner import checkpoint_location, counted_batches, run_batches, stored, work_folder
 from conveyor.streaming.sinks import BatchFileSink, append_by_position
@@ -372,7 +372,7 @@ def distinct_topic_stream(spark: SparkSession, folder: str, steps: int = 4) -> D
     topic, out = run.topic(), f"{run.root}/messages"
     parts = [topic.where(period) for period in steps_of(topic, "timestamp", steps)]
     for part in [*parts, closing_message(topic, "2 HOURS")]:
-        _archive(spark, part, run.root, FULL_JOB_BATCH_CAP, mode="append")
+        write_topic_archive(part, f"{run.root}/topic", FILE_MESSAGES, mode="append")
         stream = topic_archive_stream(spark, f"{run.root}/topic", max_files_per_trigger=None)
         await_end(held_back.start_topic_without_repeats(stream, out, run.checkpoint()))
     return read_written(spark, out, ENVELOPE_SCHEMA)
@@ -394,7 +394,7 @@ def awaited_volume_stream(topic: DataFrame, volumes: DataFrame, steps: int = 4)
     parts = [(topic.where(period), given.where(period)) for period in steps_of(topic, "timestamp", steps)]
     end = closing_message(topic, "30 DAYS").select(F.lit(-1).cast("bigint").alias("nm_id"), "timestamp")
     for messages, given in [*parts, (topic.limit(0), end)]:
-        write_topic_archive(messages, f"{root}/topic", FULL_JOB_BATCH_CAP, mode="append")
+        write_topic_archive(messages, f"{root}/topic", FILE_MESSAGES, mode="append")
         given.withColumnRenamed("timestamp", "arrived_at").write.mode("append").parquet(f"{root}/volumes")
         arriving = spark.readStream.schema("nm_id bigint, arrived_at timestamp").parquet(f"{root}/volumes")
         await_end(held_back.start_awaiting_enrich_stream(
