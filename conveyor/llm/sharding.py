@@ -22,20 +22,8 @@ def fisher_yates(n: int, rng: np.random.Generator) -> np.ndarray:
     return order
 
 
-def write_shards(docs: DataFrame, shards: int = 40, folder: str | None = None, seed: int = 17,
-                 bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """Shuffle all rows into `shards` Parquet folders and return them read back: doc_id, text, shard, slot.
-
-    The first pass scatters rows by a seeded hash of their id into buckets of about `bucket_bytes`, which one
-    task holds in memory; the second shuffles each bucket. The buckets end to end are one random order of
-    all rows, which is cut into shards whose row counts differ by one at most. `slot` is a row's place in its
-    shard, without gaps. The same rows and seed give the same shards. Null texts are kept as null; repeated
-    rows are kept each; an empty table gives no rows.
-    """
-    folder = folder or work_folder(docs.sparkSession, "shards")
-    slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    total, n = slim.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16), F.count(F.lit(1))).first()
-    buckets = (total or 0) // bucket_bytes + 1
+def in_random_order(slim: DataFrame, buckets: int, seed: int) -> DataFrame:
+    """doc_id, text and `at`, each row's place from 0 in one random order of all rows, shuffled bucket by bucket."""
     bucket = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(buckets))
 
     def shuffle(rows: pa.Table) -> pa.Table:
@@ -50,9 +38,27 @@ def write_shards(docs: DataFrame, shards: int = 40, folder: str | None = None, s
               .select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first")))
     shuffled = slim.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(
         shuffle, "doc_id long, text string, bucket long, place long")
+    # The few rows of `firsts` are sent to every task, so that the texts are shuffled only once.
+    return shuffled.join(F.broadcast(firsts), "bucket").select(
+        "doc_id", "text", (F.col("first") + F.col("place")).alias("at"))
+
+
+def write_shards(docs: DataFrame, shards: int = 40, folder: str | None = None, seed: int = 17,
+                 bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """Shuffle all rows into `shards` Parquet folders and return them read back: doc_id, text, shard, slot.
+
+    The first pass scatters rows by a seeded hash of their id into buckets of about `bucket_bytes`, which one
+    task holds in memory; the second shuffles each bucket. The buckets end to end are one random order of
+    all rows, which is cut into shards whose row counts differ by one at most. `slot` is a row's place in its
+    shard, without gaps. The same rows and seed give the same shards. Null texts are kept as null; repeated
+    rows are kept each; an empty table gives no rows.
+    """
+    folder = folder or work_folder(docs.sparkSession, "shards")
+    slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    total, n = slim.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16), F.count(F.lit(1))).first()
+    buckets = (total or 0) // bucket_bytes + 1
     # Shard s holds the places from ceil(s * n / shards) up to the next shard's first.
-    placed = (shuffled.join(firsts, "bucket")
-              .select("doc_id", "text", (F.col("first") + F.col("place")).alias("at"))
+    placed = (in_random_order(slim, buckets, seed)
               .withColumn("shard", F.expr(f"cast(at * {shards} div {max(n, 1)} as int)"))
               .withColumn("slot", F.expr(f"at - (cast(shard as long) * {n} + {shards - 1}) div {shards}")))
     placed.select("doc_id", "text", "slot", "shard").write.partitionBy("shard").parquet(folder)

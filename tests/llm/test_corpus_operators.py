@@ -269,6 +269,16 @@ def test_shards(docs, rows, empty, tmp_path):
     assert sharding.write_shards(empty, 7, str(tmp_path / "c")).count() == 0
 
 
+def test_sharding_shuffles_the_texts_once(spark, docs):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = sharding.in_random_order(docs.select("doc_id", "text"), 3, 17)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_fisher_yates_is_even():
     rng = np.random.default_rng(4)
     seen = Counter(tuple(sharding.fisher_yates(3, rng).tolist()) for _ in range(6000))
