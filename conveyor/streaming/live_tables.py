@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from conveyor.functions.clean import in_range_or_default
-from conveyor.functions.time import parse_iso_micros, shift_timestamp
+from conveyor.functions.time import shift_timestamp
 from conveyor.operators.decode import decode_messages
 from conveyor.operators.lookup import left_join_skew_safe
 from conveyor.plans import full_job
@@ -41,11 +41,16 @@ def stored_time(name: str = "dt") -> Column:
     return F.coalesce(shift_timestamp(name, full_job.EVENT_TIME_SHIFT_HOURS), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
+def rows_where(df: DataFrame, condition: str) -> DataFrame:
+    """The rows that meet a condition, through a generator: a filter would move below the decoding and repeat it."""
+    return df.select(F.inline(F.when(F.expr(condition), F.array(F.struct(*df.columns)))))
+
+
 def handled_items(envelopes: DataFrame) -> DataFrame:
     """wh_id, hour, shk_id and nm_id of every message that names an item."""
     decoded = decode_messages(envelopes, MESSAGE_FIELDS, ["wh_id", "dt", "shk_id", "nm_id"], keep=())
-    return decoded.select(cleaned_id("wh_id"), F.date_trunc("hour", stored_time()).cast("timestamp_ntz").alias("hour"),
-                          cleaned_id("shk_id"), cleaned_id("nm_id")).where("shk_id <> 0")
+    return rows_where(decoded.select(cleaned_id("wh_id"), F.date_trunc("hour", stored_time()).cast("timestamp_ntz").alias("hour"),
+                                     cleaned_id("shk_id"), cleaned_id("nm_id")), "shk_id <> 0")
 
 
 def hourly_totals(items: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -85,8 +90,9 @@ def hourly_volumes(spark: SparkSession, path: str) -> DataFrame:
 def worked_messages(envelopes: DataFrame) -> DataFrame:
     """employee_id, dt, shk_id and place_id of every message that names an employee and a time."""
     decoded = decode_messages(envelopes, MESSAGE_FIELDS, ["employee_id", "dt", "shk_id", "place_id"], keep=())
-    return decoded.where(parse_iso_micros("dt").isNotNull()).select(
-        cleaned_id("employee_id"), stored_time().alias("dt"), cleaned_id("shk_id"), cleaned_id("place_id")).where("employee_id <> 0")
+    return rows_where(decoded.select(
+        cleaned_id("employee_id"), shift_timestamp("dt", full_job.EVENT_TIME_SHIFT_HOURS).alias("dt"), cleaned_id("shk_id"),
+        cleaned_id("place_id")), "employee_id <> 0 AND dt IS NOT NULL")
 
 
 def seconds(time: str) -> Column:

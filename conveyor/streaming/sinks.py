@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from conveyor.sources.tables import read_written
 
@@ -15,7 +16,8 @@ class BatchFileSink:
     Writing a batch replaces that batch's folder, so a batch replayed after a crash between its write
     and its commit replaces its own earlier output instead of adding to it: each message is held once.
     Different checkpoint versions should use different paths so their outputs stay apart. With `partition_by`,
-    a batch's folder is divided by these columns, so that readers skip the files they don't need.
+    a batch's folder is divided by these columns, so that readers skip the files they don't need. Rows of one
+    division are brought together first, so that it has few files; Spark splits large ones over several tasks.
     """
 
     def __init__(self, path: str, columns: Sequence[str] | None = None, partition_by: Sequence[str] = ()):
@@ -28,6 +30,8 @@ class BatchFileSink:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         out = df.select(*self.columns) if self.columns is not None else df
+        if self.partition_by:
+            out = out.hint("rebalance", *[F.col(c) for c in self.partition_by])
         out.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self.batch_path(batch_id))
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:

@@ -87,3 +87,11 @@ def test_late_and_replayed_messages_revise_both_tables(spark, data_dir, tmp_path
             assert sorted(map(tuple, live_tables.work_sessions(spark, f"{tmp_path}/work").collect())) == sessions(some)
     volumes = bf.current_volumes(bf.load(folder, "nm_volume_versions"))
     assert sorted(map(tuple, live_tables.hourly_volumes(spark, f"{tmp_path}/hours").collect())) == hourly(messages, volumes)
+
+
+def test_a_batch_has_few_files_a_day(spark, data_dir, tmp_path):
+    topic = spark.read.parquet(str(data_dir / "sf0.001" / "shk_create_raw.parquet"))
+    write_topic_archive(topic, f"{tmp_path}/topic", 100_000)
+    await_end(live_tables.start_work_sessions(topic_archive_stream(spark, f"{tmp_path}/topic"), f"{tmp_path}/work", f"{tmp_path}/w"))
+    days = list((tmp_path / "work" / "messages").glob("batch_id=0/day=*"))
+    assert len(days) > 1 and all(len(list(day.glob("*.parquet"))) == 1 for day in days)
