@@ -9,6 +9,7 @@ from conveyor.functions import (clean_expiry_date, fill_string, is_json_object,
 from conveyor.operators.decode import decode_messages
 from conveyor.operators.validate import bad_message_report
 from conveyor.schemas import MESSAGE_FIELDS
+from conveyor.streaming.live_tables import handled_items, worked_messages
 
 
 def _one_col(spark, values, ddl="s string"):
@@ -148,6 +149,13 @@ def test_a_payload_cut_anywhere_has_no_fields(spark):
     assert {r["offset"] for r in bad_message_report(raw).collect()} == set(range(len(bad))) | {len(bad) + 1}
 
 
+def test_payloads_are_parsed_once(spark):
+    raw = spark.createDataFrame([(0, 0, bytearray(b'{"shk_id":1}'))], "partition int, offset long, value binary")
+    for decoded in (decode_messages(raw, names=["shk_id"]), worked_messages(raw), handled_items(raw)):
+        plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("_unparsed,StringType") == 1
+
+
 def test_repeated_names_and_odd_payloads(spark):
     # Payloads made up for this test.
     payloads = {
