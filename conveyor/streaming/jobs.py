@@ -91,7 +91,7 @@ def enrich_batch_handler(load_dimension: Callable[[], DataFrame], sink, fill: st
                          on_written: OnWritten | None = None) -> Callable[[DataFrame, int], None]:
     """The full job's per-batch function: clean, stage and count the batch, skip it when empty, enrich, write."""
     def handle(staged: DataFrame, batch_id: int, n: int) -> None:
-        named = full_job.volumes_for_keys(load_dimension(), staged)
+        named = full_job.volumes_for_keys(load_dimension(), staged, few=n <= FULL_JOB_BATCH_CAP)
         sink.write(full_job.tag(full_job.attach_volume(staged, named, fill)), batch_id)
         if on_written is not None:
             on_written(batch_id)

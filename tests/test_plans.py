@@ -59,3 +59,15 @@ def test_strict_mode_names_the_offending_column(spark):
     with pytest.raises(StagingRangeError, match="nm_id"):
         full_job.enrich(raw, dimension, strict=True)
     assert full_job.enrich(raw, dimension).first()["nm_id"] == 0
+
+
+def test_volumes_of_a_batch_are_found_without_a_shuffle_of_the_dimension(spark, data_dir):
+    dimension = spark.read.parquet(str(data_dir / "sf0.001" / "nm_volume_versions.parquet"))
+    staged = spark.range(7_000_000, 7_000_100).withColumnRenamed("id", "nm_id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few, many = (full_job.volumes_for_keys(dimension, staged, few=x) for x in (True, False))
+        assert "SortMergeJoin" not in _plan(few) and "BroadcastHashJoin" in _plan(few)
+        assert sorted(few.collect()) == sorted(many.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
