@@ -18,7 +18,7 @@ from pyspark.sql.utils import StreamingQueryException
 
 from conveyor.plans import full_job, simple_job
 from conveyor.schemas import ENRICHED_COLUMNS, ENRICHED_DDL, ENVELOPE_SCHEMA, SELF_LOOKUP_COLUMNS
-from conveyor.sources.tables import dimension_loader, read_table, read_written, table_path
+from conveyor.sources.tables import dimension_loader, files_state, read_table, read_written, table_path
 from conveyor.sources.topic import FILE_MESSAGES, files_per_batch, topic_archive_stream, write_topic_archive
 from conveyor.streaming import held_back, live_tables
 from conveyor.streaming.runner import checkpoint_location, counted_batches, run_batches, stored, work_folder
@@ -91,8 +91,9 @@ def enrich_batch_handler(load_dimension: Callable[[], DataFrame], sink, fill: st
                          on_written: OnWritten | None = None) -> Callable[[DataFrame, int], None]:
     """The full job's per-batch function: clean, stage and count the batch, skip it when empty, enrich, write."""
     def handle(staged: DataFrame, batch_id: int, n: int) -> None:
-        named = full_job.volumes_for_keys(load_dimension(), staged, few=n <= FULL_JOB_BATCH_CAP)
-        sink.write(full_job.tag(full_job.attach_volume(staged, named, fill)), batch_id)
+        few = n <= FULL_JOB_BATCH_CAP
+        named = full_job.volumes_for_keys(load_dimension(), staged, few)
+        sink.write(full_job.tag(full_job.attach_volume(staged, F.broadcast(named) if few else named, fill)), batch_id)
         if on_written is not None:
             on_written(batch_id)
     return counted_batches(handle, spread_columns=("partition", "offset"), prepare=full_job.stage_messages)
@@ -115,6 +116,24 @@ def _archive(spark: SparkSession, envelopes: DataFrame, root: str, cap: int,
     return lambda: topic_archive_stream(spark, path, files)
 
 
+def current_volume_loader(spark: SparkSession, path: str) -> Callable[[], DataFrame]:
+    """A function that gives the dimension's current rows, one per product, as the dimension is at every call.
+
+    They are collapsed and stored when the dimension's files have changed since the last call, so a micro-batch
+    doesn't read all versions of all products again. Every change leaves one such copy in a work folder.
+    """
+    load, seen, current = dimension_loader(spark, path), None, None
+
+    def load_current() -> DataFrame:
+        nonlocal seen, current
+        state = files_state(spark, path)
+        if state != seen:
+            current = stored(full_job.current_volumes(load()), "current-volumes")
+            seen = state
+        return current
+    return load_current
+
+
 _SELF_LOOKUP_DDL = "shk_id BIGINT, chrt_id BIGINT, shk_id_new BIGINT, chrt_id_new BIGINT, entry STRING"
 
 
@@ -130,7 +149,7 @@ class _FeedRun:
         return read_table(self.spark, self.folder, table)
 
     def dimension(self) -> Callable[[], DataFrame]:
-        return dimension_loader(self.spark, table_path(self.folder, "nm_volume_versions"))
+        return current_volume_loader(self.spark, table_path(self.folder, "nm_volume_versions"))
 
     def checkpoint(self, topic: str = TOPIC, version: str = "v1") -> str:
         return checkpoint_location(f"{self.root}/checkpoints", APP, topic, version)
@@ -214,9 +233,9 @@ def enrich_stream_new_version(spark: SparkSession, folder: str, cap: int = FULL_
     Each version writes to its own output folder; the rows written under v2 are returned.
     """
     run = _FeedRun(spark, folder, "enrich-versions")
-    stream = _archive(spark, run.topic(), run.root, cap)
+    stream, dimension = _archive(spark, run.topic(), run.root, cap), run.dimension()
     for version in ("v1", "v2"):
-        await_end(start_enrich_stream(stream(), run.dimension(), run.sink(version),
+        await_end(start_enrich_stream(stream(), dimension, run.sink(version),
                                       run.checkpoint(version=version), BACKFILL_TRIGGER))
     return run.sink("v2").read(spark, ENRICHED_DDL)
 

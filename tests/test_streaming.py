@@ -11,8 +11,8 @@ from pyspark.sql.utils import StreamingQueryException
 from conveyor.jobs import self_lookup_backfill
 from conveyor.sources import topic
 from conveyor.sources.topic import KafkaAuth, jaas_config, kafka_options, topic_archive_stream, write_topic_archive
-from conveyor.streaming.jobs import (await_end, message_counts_per_batch, self_lookup_stream_restart, start_enrich_stream,
-                                     start_self_lookup_stream, stop_after_write, topic_replay)
+from conveyor.streaming.jobs import (await_end, current_volume_loader, message_counts_per_batch, self_lookup_stream_restart,
+                                     start_enrich_stream, start_self_lookup_stream, stop_after_write, topic_replay)
 from conveyor.streaming.merge import current_table, start_volume_merge, volume_update_stream
 from conveyor.streaming.sinks import BatchFileSink
 from conveyor.schemas import ENRICHED_COLUMNS, SELF_LOOKUP_COLUMNS
@@ -208,3 +208,14 @@ def test_restarted_self_lookup_holds_each_message_once(spark, data_dir):
     small = list(map(tuple, self_lookup_stream_restart(spark, folder, cap=100, stop_after=1).collect()))
     assert sorted(row[:2] for row in small) == [row[:2] for row in whole]
     assert all(row[2] == row[0] and row[3] in sizes[row[0]] for row in small)
+
+
+def test_an_unchanged_dimension_is_collapsed_once(spark, tmp_path):
+    path = f"{tmp_path}/volumes"
+    _dim(spark).coalesce(1).write.parquet(path)
+    load = current_volume_loader(spark, path)
+    first = load()
+    assert sorted((r.nm_id, r.vol) for r in first.collect()) == [(0, 10), (1, 12), (2, None)]
+    assert load().inputFiles() == first.inputFiles()
+    _dim(spark).where("nm_id = 2").selectExpr("nm_id", "7L AS vol", "2 AS version", "loaded_at").write.mode("append").parquet(path)
+    assert sorted((r.nm_id, r.vol) for r in load().collect()) == [(0, 10), (1, 12), (2, 7)]
